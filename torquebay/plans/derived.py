@@ -41,8 +41,18 @@ def new_sales_rows(batch: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def sales_staging_after(sheet: DataFrame, staged: DataFrame) -> DataFrame:
-    """The sales staging table after loading the latest sheet: staged rows plus new ones."""
-    return staged.select(*cleaning.SALES_COLUMNS).unionByName(new_sales_rows(sales_batch(sheet), staged))
+    """The sales staging table after loading the latest sheet: staged rows plus new ones.
+
+    Only the new rows (bounded by one sheet) are checkpointed; the staged rows
+    stay a plain Parquet scan, so the largest table is never copied.
+    """
+    fresh = checkpointed(new_sales_rows(sales_batch(sheet), staged))
+    return staged.select(*cleaning.SALES_COLUMNS).unionByName(fresh)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several later actions read (size checks, id bases, the result)."""
+    return df.checkpoint(eager=True)
 
 
 def vehicle_dimension(vehicle_dim: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -51,15 +61,17 @@ def vehicle_dimension(vehicle_dim: DataFrame, pairs: DataFrame) -> DataFrame:
     unseen = new_rows(pairs.dropna(subset=["make", "model"]).select("make", "model").distinct(),
                       existing, ["make", "model"])
     start = current_max(existing, "vehicle_id")
-    return existing.unionByName(assign_ids(unseen, ["make", "model"], "vehicle_id", start).select(*existing.columns))
+    return checkpointed(existing.unionByName(
+        assign_ids(unseen, ["make", "model"], "vehicle_id", start).select(*existing.columns)))
 
 
 def date_dimension(dates: DataFrame) -> DataFrame:
     """Observed dates numbered from 1 in date order, with year, month and month name."""
     distinct = dates.select("full_date").dropna().distinct().withColumn("__y", F.year("full_date"))
     numbered = assign_ids(distinct, ["__y", "full_date"], "date_id", 0)
-    return numbered.select("date_id", "full_date", F.year("full_date").alias("year"),
-                           F.month("full_date").alias("month"), month_name(F.col("full_date")).alias("month_name"))
+    return checkpointed(numbered.select("date_id", "full_date", F.year("full_date").alias("year"),
+                                        F.month("full_date").alias("month"),
+                                        month_name(F.col("full_date")).alias("month_name")))
 
 
 def sales_facts_from_staging(staged: DataFrame, vehicle_dim: DataFrame) -> DataFrame:
@@ -95,12 +107,14 @@ def macro_staging(snapshots: DataFrame, staged: DataFrame | None = None) -> Data
     first = cleaning.first_published(macro_observations(snapshots))
     cols = ["observation_date", "series_id", "value", "year", "month"]
     if staged is None:
-        return first.select(*cols)
-    return staged.select(*cols).unionByName(new_rows(first, staged, ["series_id", "observation_date"]).select(*cols))
+        return checkpointed(first.select(*cols))
+    fresh = checkpointed(new_rows(first, staged, ["series_id", "observation_date"]).select(*cols))
+    return staged.select(*cols).unionByName(fresh)
 
 
 def macro_facts_from_staging(staged: DataFrame) -> DataFrame:
-    indicators = assign_ids(staged.select("series_id").dropna().distinct(), ["series_id"], "indicator_id", 0)
+    indicators = checkpointed(
+        assign_ids(staged.select("series_id").dropna().distinct(), ["series_id"], "indicator_id", 0))
     dates = date_dimension(staged.select(F.col("observation_date").alias("full_date")))
     facts = first_by_order(staged.select("series_id", "observation_date", "value"),
                            ["series_id", "observation_date"], ["value"])
@@ -125,7 +139,7 @@ def default_run_date() -> dt.date:
 
 def recall_records(files: DataFrame, run_date=None) -> DataFrame:
     """Cleaned recall records kept once over all files (fields array, year, ingestion_date)."""
-    return cleaning.dedup_records(cleaning.clean_recall_records(files, run_date or default_run_date()))
+    return checkpointed(cleaning.dedup_records(cleaning.clean_recall_records(files, run_date or default_run_date())))
 
 
 def recall_rows(files: DataFrame, run_date=None) -> DataFrame:

@@ -36,9 +36,14 @@ def trim_unicode(col: Column) -> Column:
 
 
 def plain_number(col: Column) -> Column:
-    """The text as a double when, trimmed, it is a plain decimal; null otherwise."""
+    """The text as a double when, trimmed, it is a plain decimal; null otherwise.
+
+    Most cells are bare digits, which take a cheap path; only the rest pay for
+    the Unicode trim and the full pattern.
+    """
     text = trim_unicode(col)
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    return (F.when(col.rlike(r"^[0-9]{1,15}$"), col.cast("double"))
+            .when(text.rlike(PLAIN_NUMBER), text.try_cast("double")))
 
 
 def strict_iso_date(col: Column) -> Column:

@@ -64,13 +64,12 @@ def typed_sheet_cells(sheet: DataFrame) -> DataFrame:
 
     Output: file_path, vehicle_make, vehicle_model, logo, sale_label, cell, sale_date, units_sold.
     """
-    cells = unpivot_cells(sheet)
+    cells = unpivot_cells(sheet, parse_label=month_label_date)
     return cells.select(
         "file_path",
         F.col("make").alias("vehicle_make"),
         F.col("model").alias("vehicle_model"),
-        "logo", "sale_label", "cell",
-        month_label_date(F.col("sale_label")).alias("sale_date"),
+        "logo", "sale_label", "cell", "sale_date",
         plain_number(F.col("cell")).alias("units_sold"),
     )
 

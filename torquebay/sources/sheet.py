@@ -43,42 +43,55 @@ def latest_sheet(sheet: DataFrame) -> DataFrame:
     return sheet.where(F.col("file_path") == F.lit(latest))
 
 
-def header_labels(sheet: DataFrame) -> DataFrame:
-    """One row per file: its header texts, renamed ``h_cNNN``."""
+def header_labels(sheet: DataFrame, parse_label=None) -> DataFrame:
+    """One row per file: ``months``, the header text of every month column in order.
+
+    With ``parse_label`` (a column function) each entry also carries the
+    parsed ``sale_date``, so a label is parsed once per file, not once per cell.
+    """
+    def entry(c):
+        fields = [F.col(c).alias("sale_label")]
+        if parse_label is not None:
+            fields.append(parse_label(F.col(c)).alias("sale_date"))
+        return F.struct(*fields)
     return sheet.where(F.col("is_header")).select(
-        "file_path", *[F.col(c).alias("h_" + c) for c in field_columns(sheet)])
+        "file_path", F.array(*[entry(c) for c in month_columns(sheet)]).alias("months"))
 
 
-def with_headers(sheet: DataFrame, max_header_rows: int = 100_000) -> DataFrame:
+def with_headers(sheet: DataFrame, parse_label=None, max_header_rows: int = 100_000) -> DataFrame:
     """Data rows joined to their file's header row (one header per file).
 
     The header side holds one row per file; it is broadcast when its measured
     row count is within ``max_header_rows``, else the join shuffles.
     """
-    headers = broadcast_if_small(header_labels(sheet), max_header_rows)
+    headers = broadcast_if_small(header_labels(sheet, parse_label), max_header_rows)
     data = sheet.where(~F.col("is_header"))
     return data.join(headers, "file_path", "left")
 
 
-def unpivot_cells(sheet: DataFrame, max_header_rows: int = 100_000) -> DataFrame:
+def unpivot_cells(sheet: DataFrame, parse_label=None, max_header_rows: int = 100_000) -> DataFrame:
     """Long rows: one per data row and month column, blanks and nulls included.
 
-    Output: file_path, make, model, logo, col, sale_label, cell.  The label is the
-    header text of that column in the row's own file, as written.
+    Output: file_path, make, model, logo, col, sale_label, cell (and sale_date
+    when ``parse_label`` is given).  The label is the header text of that
+    column in the row's own file, as written.
     """
     months = month_columns(sheet)
-    joined = with_headers(sheet, max_header_rows)
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("col"), F.col("h_" + c).alias("sale_label"), F.col(c).alias("cell"))
-        for c in months
-    ])
-    return joined.select(
+    joined = with_headers(sheet, parse_label, max_header_rows)
+    exploded = joined.select(
         "file_path",
         F.col(MAKE_COL).alias("make"),
         F.col(MODEL_COL).alias("model"),
         F.col(LOGO_COL).alias("logo"),
-        F.inline(pairs),
+        "months",
+        F.posexplode(F.array(*[F.col(c) for c in months])).alias("__i", "cell"),
     )
+    header = F.get(F.col("months"), F.col("__i"))
+    extra = [header["sale_date"].alias("sale_date")] if parse_label is not None else []
+    return exploded.select(
+        "file_path", "make", "model", "logo",
+        F.get(F.array(*[F.lit(c) for c in months]), F.col("__i")).alias("col"),
+        header["sale_label"].alias("sale_label"), *extra, "cell")
 
 
 def filled_cells(sheet: DataFrame) -> Column:

@@ -8,11 +8,10 @@ folder (the situation of unit tests and single-machine runs).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -79,14 +78,11 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local folder."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table of the shared work folder and read it back.
 
-
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri and os.path.isabs(uri)
+    Cuts the lineage like a checkpoint, but stays compressed, and later plans know its size.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquebay.llm import bpe, language, lines, mixing, near_duplicates
+from torquebay.llm import (bpe, chat, inner_product, language, lines, main_text, mixing, near_duplicates,
+                            permutation_index, toxicity)
 from torquebay.plans.inputs import read_input
 
 
@@ -48,3 +49,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates.near_duplicates(read_input(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = main_text.extract_main_text(read_input(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return inner_product.top_inner_products(read_input(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return permutation_index.nearest_neighbours(read_input(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of all turns and of the learned texts, read back from the formatted conversations."""
+    vocabulary = bpe.share_vocabulary(turns.sparkSession)
+    read = chat.read_conversations(chat.format_conversations(turns, vocabulary), vocabulary)
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every text, learned from the labelled documents that are not held out."""
+    docs = read_input(spark, folder, "documents").select("doc_id", "text")
+    held_out = language.held_out(F.col("doc_id"))
+    model = toxicity.train_toxicity_model(docs, read_input(spark, folder, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -17,10 +17,11 @@ not UTF-8 decode to U+FFFD.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterable
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED = 800_000
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -58,62 +59,69 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
         self.strings.update({i: s.encode() for s, i in self.special.items()})
         self.size = max(self.strings) + 1
+        strings = [self.strings.get(i, b"") for i in range(self.size)]
+        self._bytes = np.frombuffer(b"".join(strings), np.uint8)
+        self._sizes = np.array(list(map(len, strings)))
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self._pieces = regex.compile(SPLIT_PATTERN)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._known = _Pieces(self)
+        self._piece_ids = Remembered(lambda piece: array("i", self.merge(piece.encode())).tobytes())
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: lowest rank first, leftmost first among equal ranks."""
-        ids = [self.byte_ids[b] for b in piece]
-        n, merges = len(ids), self.merges
+        ids, merge_of = [self.byte_ids[b] for b in piece], self.merges.get
+        n = len(ids)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = [(m[0], i, ids[i], ids[i + 1], m[1]) for i in range(n - 1) if (m := merges.get((ids[i], ids[i + 1])))]
-        heapq.heapify(queue)
+        queue = [(m[0], i, left, right, m[1]) for i, left, right in zip(range(n), ids, ids[1:])
+                 if (m := merge_of((left, right)))]
+        heapify(queue)
         while queue:
-            _, i, left, right, joined = heapq.heappop(queue)
+            _, i, left, right, joined = heappop(queue)
             j = after[i]
             if ids[i] != left or j >= n or ids[j] != right:
-                continue
+                continue  # one of the two symbols has been merged since
             ids[i], ids[j] = joined, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if m := merges.get((joined, ids[k])):
-                    heapq.heappush(queue, (m[0], i, joined, ids[k], m[1]))
-            if (h := before[i]) >= 0 and (m := merges.get((ids[h], joined))):
-                heapq.heappush(queue, (m[0], h, ids[h], joined, m[1]))
+                if m := merge_of((joined, ids[k])):
+                    heappush(queue, (m[0], i, joined, ids[k], m[1]))
+            if (h := before[i]) >= 0 and (m := merge_of((ids[h], joined))):
+                heappush(queue, (m[0], h, ids[h], joined, m[1]))
         return [x for x in ids if x >= 0]
 
     def encode_packed(self, text: str | None, special: bool = True) -> bytes:
         """Ids as packed 32-bit integers; ``special`` recognises the vocabulary's added tokens."""
         if not text:
             return b""
-        known = self._known
         if special and self._special and any(s in text for s in self.special):
             return b"".join(np.int32(self.special[part]).tobytes() if part in self.special
                             else self.encode_packed(part, False) for part in self._special.split(text))
-        return b"".join(map(known.__getitem__, self._pieces.findall(text)))
+        return b"".join(map(self._piece_ids.__getitem__, self._pieces.findall(text)))
 
     def encode(self, text: str | None, special: bool = True) -> np.ndarray:
         return np.frombuffer(self.encode_packed(text, special), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+        """The vocabulary's byte strings one after another, as text."""
+        ids = np.fromiter(ids, np.int64) if not isinstance(ids, np.ndarray) else ids
+        sizes = self._sizes[ids]
+        ends = np.cumsum(sizes)
+        shift = np.repeat((self._starts[ids] - ends + sizes).astype(np.int64), sizes)
+        return self._bytes[shift + np.arange(len(shift))].tobytes().decode("utf-8", "replace")
 
 
-class _Pieces(dict):
-    """Packed ids by piece, computed on first use; emptied when it holds too many."""
+class Remembered(dict):
+    """Values computed on first use; the first ``REMEMBERED`` short keys, mostly frequent ones, are kept."""
 
-    def __init__(self, bpe: ByteBpe) -> None:
-        self.bpe = bpe
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute = compute
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        packed = np.array(self.bpe.merge(piece.encode("utf-8")), dtype=np.int32).tobytes()
-        if len(piece) <= 64:
-            self[piece] = packed
-        return packed
+    def __missing__(self, key: str) -> bytes:
+        value = self.compute(key)
+        if len(key) <= 64 and len(self) < REMEMBERED:
+            self[key] = value
+        return value
 
 
 def vocabulary_path(folder: str | None = None, name: str = DEFAULT_VOCABULARY) -> str:
@@ -159,7 +167,7 @@ def decoder(vocabulary: Broadcast) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = bpe_of(vocabulary)
-        return pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else ""
+        return pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else ""
                          for x in ids], pa.string())
 
     return decode

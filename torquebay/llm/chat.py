@@ -58,14 +58,14 @@ def format_turns(turns: list[tuple[str, str]], bpe: ByteBpe) -> tuple[np.ndarray
 def read_turns(ids: np.ndarray, bpe: ByteBpe) -> list[tuple[str, str]]:
     """The turns of a formatted conversation."""
     marks = np.flatnonzero(ids >= bpe.size).reshape(-1, 3)
-    part = lambda first, last: unescape(bpe.decode(ids[first + 1:last].tolist()))
+    part = lambda first, last: unescape(bpe.decode(ids[first + 1:last]))
     return [(part(turn, text), part(text, end)) for turn, text, end in marks]
 
 
 def read_learned(ids: np.ndarray, mask: np.ndarray, bpe: ByteBpe) -> list[str]:
     """The texts under the loss mask, in order."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.astype(np.int8), [0]])))
-    return [unescape(bpe.decode(ids[first:last].tolist())) for first, last in edges.reshape(-1, 2)]
+    return [unescape(bpe.decode(ids[first:last])) for first, last in edges.reshape(-1, 2)]
 
 
 def format_conversations(turns: DataFrame, vocabulary: Broadcast, conv_id: str = "conv_id", turn: str = "turn",

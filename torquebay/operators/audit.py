@@ -59,7 +59,7 @@ def recall_manifest(files: DataFrame, source: str = RECALL_SOURCE) -> DataFrame:
         F.col("modified_at").alias("ingestion_timestamp_utc"),
         file_name(F.col("file_path")).alias("file_name"),
         F.octet_length("content").cast("long").alias("file_size_bytes"),
-        rj.envelope_record_count(F.col("doc"), F.col("kind")).cast("long").alias("record_count"),
+        rj.results_count(F.col("doc"), F.col("kind")).cast("long").alias("record_count"),
     )
 
 

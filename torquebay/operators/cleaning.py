@@ -176,7 +176,7 @@ def _cleaned_entries(entries: Column, numeric_parts=None, exclude=None) -> Colum
 
 
 def clean_recall_records(files: DataFrame, run_date, numeric_parts=None, exclude=None,
-                         depth: int = rj.DEFAULT_FLATTEN_DEPTH) -> DataFrame:
+                         depth: int | None = None) -> DataFrame:
     """Cleaned recall records, one row per record of every readable file (no de-duplication).
 
     Output: file_path, record_pos, fields (sorted array of (name, text) for

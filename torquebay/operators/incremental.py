@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from torquebay.operators.joins import anti_join, broadcast_if_small
+from torquebay.operators.joins import anti_join
 
 
 def new_rows(batch: DataFrame, target: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
@@ -16,10 +16,9 @@ def new_rows(batch: DataFrame, target: DataFrame, keys: list[str], null_safe: bo
 def keys_in_partitions(target: DataFrame, batch: DataFrame, keys: list[str], partitions: list[str]) -> DataFrame:
     """Distinct keys of ``target`` restricted to the partition values the batch touches.
 
-    The batch's partition values form a small table (one row per partition),
-    broadcast after a size check; with a partitioned target this prunes files.
+    With a partitioned target this prunes files.
     """
-    touched = broadcast_if_small(batch.select(*partitions).distinct(), 100_000)
+    touched = batch.select(*partitions).distinct()
     return target.join(touched, partitions, "left_semi").select(*keys).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe anti joins."""
+"""Anti joins that may treat nulls as equal."""
 
 from __future__ import annotations
 
@@ -7,31 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default ceiling for broadcasting a side whose row count was measured.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it within ``max_rows``.
-
-    The count stops early (``limit(max_rows + 1)``), so checking a large side
-    costs at most that many rows.  Above the bound the frame is returned as is
-    and Spark plans a shuffle join (AQE may still convert it at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]):
-    """``left.k <=> right.k`` for every key (nulls match nulls)."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
 
 def anti_join(batch: DataFrame, target: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Rows of ``batch`` whose key is absent from ``target``; batch duplicates are kept."""
-    existing = target.select(*keys).dropDuplicates()
     if not null_safe:
-        return batch.join(existing, keys, "left_anti")
-    right = existing.select(*[F.col(k).alias("__t_" + k) for k in keys])
+        return batch.join(target.select(*keys), keys, "left_anti")
+    right = target.select(*[F.col(k).alias("__t_" + k) for k in keys])
     cond = reduce(lambda a, b: a & b, [batch[k].eqNullSafe(right["__t_" + k]) for k in keys])
     return batch.join(right, cond, "left_anti")

@@ -1,18 +1,12 @@
-"""Surrogate keys: integer ids after the current maximum, in natural-key order.
-
-Ids never come from ``monotonically_increasing_id`` or a single global sort
-task.  New rows are counted per leading key (a small aggregate), the counts
-give each leading key a cumulative offset, and rows are numbered within their
-leading key; ``offset + row number`` is the same id a global numbering would
-give, computed without moving all rows to one partition, and it is
-deterministic, so a recomputed task assigns the same ids.
-"""
+"""Surrogate keys: integer ids after the current maximum, in natural-key order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from torquebay.operators.ordering import with_position
+
 
 def current_max(df: DataFrame, id_col: str) -> int:
     """Largest existing id, 0 for an empty table (one scalar to the driver)."""
@@ -23,18 +17,9 @@ def current_max(df: DataFrame, id_col: str) -> int:
 def assign_ids(rows: DataFrame, order: list[str], id_col: str, start: int | Column = 0) -> DataFrame:
     """Number ``rows`` ``start + 1, start + 2, ...`` in the binary order of ``order``.
 
-    ``order`` must identify rows uniquely and its leading column must not be null.
+    ``order`` must identify rows uniquely.  Rows are range-partitioned, so a
+    key shared by many rows is spread over tasks, and the ids do not depend on
+    the partitioning.
     """
-    lead, rest = order[0], order[1:]
-    counts = rows.groupBy(lead).agg(F.count(F.lit(1)).alias("__n"))
-    # one row per distinct leading key: a small table, ordered in one task
-    before = Window.orderBy(lead).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(lead, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    if rest:
-        ranked = rows.withColumn("__rn", F.row_number().over(Window.partitionBy(lead).orderBy(*rest)))
-    else:
-        ranked = rows.withColumn("__rn", F.lit(1))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    out = ranked.join(offsets, lead).withColumn(
-        id_col, (start_col + F.col("__offset") + F.col("__rn")).cast("long"))
-    return out.drop("__rn", "__offset")
+    placed = with_position(rows, *order, name=id_col, start=1)
+    return placed.withColumn(id_col, (F.col(id_col) + start).cast("long"))

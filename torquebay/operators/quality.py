@@ -102,19 +102,16 @@ def validate_sales_raw(latest: DataFrame) -> DataFrame:
 def validate_macro_raw(snapshots: DataFrame, strict: bool = True) -> DataFrame:
     """files_exist, fields_present (per non-empty file), rows_present.
 
-    ``strict`` asks for some element with a non-null date and some with a
-    non-null value.  Otherwise a field counts as present when some element
-    carries it, even with a null value, which is what the raw-file check of a
-    daily run needs: a file whose only observation is still unpublished
-    (value null) is valid input, and cleaning drops that observation.
+    Some element needs a non-null date; ``strict`` also asks for a non-null
+    value.  The check of a daily run is not strict: a file whose only
+    observation is still unpublished (value null) is valid input, and cleaning
+    drops that observation.
     """
     obs = F.coalesce(F.col("observations"), F.array())
-    if strict:
-        def has(field):
-            return F.exists(obs, lambda o: o[field].isNotNull())
-    else:
-        def has(field):
-            return F.exists(obs, lambda o: o.isNotNull())
+
+    def has(field):
+        return F.exists(obs, lambda o: o[field].isNotNull() if strict or field == "date" else o.isNotNull())
+
     per_file = snapshots.select(
         F.size(obs).alias("n"),
         has("date").alias("has_date"),

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from torquebay.functions.rules import month_name
 from torquebay.operators import cleaning
 from torquebay.operators.incremental import first_by_order, new_rows
-from torquebay.operators.joins import broadcast_if_small
 from torquebay.operators.keys import assign_ids, current_max
-from torquebay.plans.warehouse import DIM_BROADCAST_ROWS
 from torquebay.sources.series import scan_observations
 from torquebay.sources.sheet import latest_sheet
 
@@ -74,24 +72,16 @@ def date_dimension(dates: DataFrame) -> DataFrame:
                                         month_name(F.col("full_date")).alias("month_name")))
 
 
-def sales_facts_from_staging(staged: DataFrame, vehicle_dim: DataFrame) -> DataFrame:
-    """One fact per (sale_date, make, model), smallest units; with vehicle and date ids."""
-    facts = first_by_order(staged.select("sale_date", "vehicle_make", "vehicle_model", "units_sold"),
-                           cleaning.SALES_KEY, ["units_sold"])
-    vehicles = vehicle_dimension(vehicle_dim, staged.select(F.col("vehicle_make").alias("make"),
-                                                            F.col("vehicle_model").alias("model")))
-    dates = date_dimension(staged.select(F.col("sale_date").alias("full_date")))
-    v = broadcast_if_small(vehicles.select("vehicle_id", F.col("make").alias("vehicle_make"),
-                                           F.col("model").alias("vehicle_model")), DIM_BROADCAST_ROWS)
-    d = broadcast_if_small(dates.select("date_id", F.col("full_date").alias("sale_date")), DIM_BROADCAST_ROWS)
-    return (facts.join(v, ["vehicle_make", "vehicle_model"]).join(d, "sale_date")
-            .select("sale_date", F.col("vehicle_make").alias("make"), F.col("vehicle_model").alias("model"),
-                    "units_sold", "vehicle_id", "date_id"))
-
+def sales_facts(sheet: DataFrame, staged: DataFrame) -> DataFrame:
+    """Sales figures as the star holds them after the daily load, by date, make and model instead of ids.
 
-def sales_facts(sheet: DataFrame, staged: DataFrame, vehicle_dim: DataFrame) -> DataFrame:
-    """Sales star rows after the daily sales load of the latest sheet."""
-    return sales_facts_from_staging(sales_staging_after(sheet, staged), vehicle_dim)
+    The load keeps one fact per key, the one with the smallest units.
+    """
+    first = first_by_order(sales_staging_after(sheet, staged)
+                           .select("sale_date", "vehicle_make", "vehicle_model", "units_sold"),
+                           cleaning.SALES_KEY, ["units_sold"])
+    return first.dropna(subset=cleaning.SALES_KEY).select(
+        "sale_date", F.col("vehicle_make").alias("make"), F.col("vehicle_model").alias("model"), "units_sold")
 
 
 # -- macro -------------------------------------------------------------------
@@ -118,8 +108,8 @@ def macro_facts_from_staging(staged: DataFrame) -> DataFrame:
     dates = date_dimension(staged.select(F.col("observation_date").alias("full_date")))
     facts = first_by_order(staged.select("series_id", "observation_date", "value"),
                            ["series_id", "observation_date"], ["value"])
-    i = broadcast_if_small(indicators, DIM_BROADCAST_ROWS)
-    d = broadcast_if_small(dates.select("date_id", F.col("full_date").alias("observation_date")), DIM_BROADCAST_ROWS)
+    i = indicators
+    d = dates.select("date_id", F.col("full_date").alias("observation_date"))
     return (facts.join(i, "series_id").join(d, "observation_date")
             .select("series_id", "observation_date", "value", F.year("observation_date").alias("year"),
                     F.month("observation_date").alias("month"), "indicator_id", "date_id"))
@@ -159,8 +149,8 @@ def recall_facts_from_staging(staged: DataFrame, vehicle_dim: DataFrame) -> Data
                            ["vehicle_make", "vehicle_model", "recall_id"], ["year"])
     vehicles = vehicle_dimension(vehicle_dim, kept.select(F.col("vehicle_make").alias("make"),
                                                           F.col("vehicle_model").alias("model")))
-    v = broadcast_if_small(vehicles.select("vehicle_id", F.col("make").alias("vehicle_make"),
-                                           F.col("model").alias("vehicle_model")), DIM_BROADCAST_ROWS)
+    v = vehicles.select("vehicle_id", F.col("make").alias("vehicle_make"),
+                                           F.col("model").alias("vehicle_model"))
     return facts.join(v, ["vehicle_make", "vehicle_model"]).select(
         F.col("vehicle_make").alias("make"), F.col("vehicle_model").alias("model"), "recall_id", "year", "vehicle_id")
 

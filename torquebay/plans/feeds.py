@@ -27,7 +27,7 @@ from torquebay.session import prepare_session
 from torquebay.sinks.parquet import write_partitions
 from torquebay.sinks.tables import ParquetTable, table
 from torquebay.sources.series import scan_observations
-from torquebay.sources.sheet import latest_sheet
+from torquebay.sources.sheet import latest_file_path
 
 PARTITION_LOG_COLUMNS = "table_name string, series_id string, year int, month int, rows_loaded long, timestamp timestamp"
 
@@ -90,7 +90,7 @@ class RunStopped(RuntimeError):
 
 def sales_transform(run: Run, sheet: DataFrame) -> DataFrame:
     """Latest sheet -> cleaned long rows, written partitioned by year and month; returns the batch."""
-    latest = latest_sheet(sheet)
+    latest = sheet.where(F.col("file_path") == F.lit(latest_file_path(sheet)))
     quality.enforce(quality.validate_sales_raw(latest), "validate_sales_raw")
     run.step("sales.validate")
     rows = cleaning.clean_sales_rows(latest)

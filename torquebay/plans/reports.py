@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from torquebay.functions.rules import strict_iso_date, trim_unicode
 from torquebay.operators import cleaning
+from torquebay.operators.components import connected_components
 from torquebay.plans import derived
 from torquebay.plans.inputs import RECALL_FILES, SHEET, SNAPSHOTS, STAGED_SALES, VEHICLES, read_input
 from torquebay.sources import recall_json as rj
 
 # ---------------------------------------------------------------------------
-# sales star reports (input: sale_date, make, model, units_sold, vehicle_id, date_id)
+# sales star reports (input: sale_date, make, model, units_sold)
 
 
 def units_by_make_year(facts: DataFrame) -> DataFrame:
@@ -221,7 +222,7 @@ def unmatched_vehicles(records: DataFrame, known: DataFrame) -> DataFrame:
     unmatched = pairs.join(exact, ["make", "model"], "left_anti")
 
     def loose(c):
-        return F.lower(trim_unicode(F.col(c)))
+        return F.upper(trim_unicode(F.col(c)))
     loose_known = known.select(loose("make").alias("__lm"), loose("model").alias("__lo")).distinct() \
         .withColumn("loose_match", F.lit(True))
     out = unmatched.join(loose_known, (loose("make") == F.col("__lm")) & (loose("model") == F.col("__lo")), "left")
@@ -229,31 +230,15 @@ def unmatched_vehicles(records: DataFrame, known: DataFrame) -> DataFrame:
                       F.coalesce(F.col("loose_match"), F.lit(False)).alias("loose_match"))
 
 
-def campaign_families(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Connected groups of recall ids linked through shared (make, model), by min-label propagation.
-
-    Each round is two grouped minimums (vehicle -> smallest label, recall ->
-    smallest label over its vehicles); both are partial aggregates, so a
-    vehicle shared by a third of all recalls is still combined map-side.  The
-    labels are checkpointed every round to keep the plan short; the loop stops
-    when no label changes (a count per round).
-    """
-    e = edges.select("recall_id", F.struct("make", "model").alias("v")).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("recall_id").distinct().withColumn("label", F.col("recall_id"))
-    for _ in range(max_rounds):
-        vlabel = e.join(labels, "recall_id").groupBy("v").agg(F.min("label").alias("vl"))
-        proposed = e.join(vlabel, "v").groupBy("recall_id").agg(F.min("vl").alias("nl"))
-        updated = labels.join(proposed, "recall_id", "left").select(
-            "recall_id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "recall_id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("family_size"))
-    return labels.join(sizes, "label").select("recall_id", F.col("label").alias("family_id"), "family_size")
+def campaign_families(edges: DataFrame) -> DataFrame:
+    """Groups of recall ids linked, directly or through others, by shared (make, model) pairs."""
+    linked = edges.select("recall_id", "make", "model").where("recall_id is not null").distinct()
+    first = linked.groupBy("make", "model").agg(F.min("recall_id").alias("first"))
+    pairs = linked.join(first, linked["make"].eqNullSafe(first["make"]) & linked["model"].eqNullSafe(first["model"]))
+    labels = connected_components(pairs, "recall_id", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("family_size"))
+    return labels.join(sizes, "component").select(
+        F.col("vertex").alias("recall_id"), F.col("component").alias("family_id"), "family_size")
 
 
 # ---------------------------------------------------------------------------
@@ -301,8 +286,7 @@ def feed_freshness(snapshots: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
-    return derived.sales_facts(read_input(spark, folder, SHEET), read_input(spark, folder, STAGED_SALES),
-                               read_input(spark, folder, VEHICLES))
+    return derived.sales_facts(read_input(spark, folder, SHEET), read_input(spark, folder, STAGED_SALES))
 
 
 def _macro(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Streaming staging loads over a folder of landed input tables.
 
-Each entry point lands the input rows as files in arrival order, runs the
-stream over the first half of them, stops, lands the rest and restarts the
-same query from its checkpoint, then returns the staging table.
+Each entry point lands the earlier half of the input rows, runs the stream over
+them, stops, lands the rest and restarts the same query from its checkpoint,
+then returns the staging table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebay.plans import jobs
@@ -15,25 +15,24 @@ from torquebay.plans.inputs import RECALL_FILES, SHEET, SNAPSHOTS, STAGED_SALES,
 from torquebay.streaming import loads
 
 
-def _two_phase(df: DataFrame, order_col: str, source: str, run) -> None:
-    """Land rows in ``order_col`` order, calling ``run()`` after the first half and after the rest."""
-    values = [r[0] for r in df.select(order_col).distinct().orderBy(order_col).collect()]
-    half = len(values) // 2
-    for i, value in enumerate(values):
-        df.where(F.col(order_col) == F.lit(value)).coalesce(1).write.mode("append").parquet(source)
-        if i + 1 == half:
-            run()
-    run()
+def _two_phase(df: DataFrame, moment: Column, source: str, run) -> None:
+    """Land the rows up to the median ``moment``, call ``run()``, land the rest and call it again."""
+    middle = df.agg(F.percentile_approx(moment, 0.5)).first()[0]
+    early = F.coalesce(moment <= F.lit(middle), F.lit(True))
+    for part in (early, ~early):
+        df.where(part).write.mode("append").parquet(source)
+        run()
 
 
 def stream_recall_files(spark: SparkSession, folder: str) -> DataFrame:
     """Recall files streamed by landing day into an empty recall staging table."""
     run = jobs.new_run(spark, "recall-stream")
     staging = run.table("stg_nhtsa")
-    files = read_input(spark, folder, RECALL_FILES).withColumn("__day", F.to_date("modified_at"))
+    files = read_input(spark, folder, RECALL_FILES)
     source = run.path("landed", "recalls")
-    _two_phase(files.drop("__day").withColumn("__day", F.to_date("modified_at")), "__day", source,
-               lambda: loads.stream_recall_files(spark, source, staging, run.path("streams", "recalls"), run.run_date))
+    _two_phase(files, F.col("modified_at"), source,
+               lambda: loads.stream_recall_files(spark, source, staging, run.path("streams", "recalls"), run.run_date,
+                                                 run.path("audit", "stream_recalls")))
     return staging.read()
 
 
@@ -41,10 +40,11 @@ def stream_macro_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Series snapshots streamed in fetch order into an empty macro staging table."""
     run = jobs.new_run(spark, "macro-stream")
     staging = run.table("stg_fred")
-    snapshots = read_input(spark, folder, SNAPSHOTS).withColumn("__day", F.to_date("fetched_at"))
+    snapshots = read_input(spark, folder, SNAPSHOTS)
     source = run.path("landed", "macro")
-    _two_phase(snapshots, "__day", source,
-               lambda: loads.stream_macro_snapshots(spark, source, staging, run.path("streams", "macro")))
+    _two_phase(snapshots, F.col("fetched_at"), source,
+               lambda: loads.stream_macro_snapshots(spark, source, staging, run.path("streams", "macro"),
+                                                    run.path("audit", "stream_macro")))
     return staging.read().select("series_id", "observation_date", "value", "year", "month")
 
 
@@ -54,7 +54,8 @@ def stream_sales_sheets(spark: SparkSession, folder: str) -> DataFrame:
     staging = run.table("stg_sales", [table_path(folder, STAGED_SALES)])
     sheet = read_input(spark, folder, SHEET)
     source = run.path("landed", "sales")
-    _two_phase(sheet, "file_path", source,
+    landed_on = F.to_timestamp(F.regexp_extract("file_path", r"(\d{8})[^/]*$", 1), "yyyyMMdd")
+    _two_phase(sheet, landed_on, source,
                lambda: loads.stream_sales_sheets(spark, source, sheet.schema, staging, run.path("streams", "sales"),
-                                                 run.path("quarantine", "sales")))
+                                                 run.path("quarantine", "sales"), run.path("audit", "stream_sales")))
     return staging.read()

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from torquebay.functions.rules import plain_number, trim_unicode
 
 SIDECAR_SUFFIX = ".metadata.json"
-# Depth of nested objects turned into dotted field names (deeper objects stay JSON text).
-DEFAULT_FLATTEN_DEPTH = 4
 
 
 def is_sidecar(path: Column) -> Column:
@@ -49,6 +47,8 @@ def parse_documents(files: DataFrame, content: str = "content") -> DataFrame:
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     n_values = F.size(_as_array(in_array))
+    filled = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    json_lines = (F.size(filled) > 1) & F.forall(filled, lambda line: F.try_parse_json(line).isNotNull())
     out = files.withColumn("__wrapped", in_array).withColumn("__n", n_values)
     single = F.col("__wrapped").isNotNull() & (F.col("__n") == 1) & in_object.isNotNull()
     doc = F.when(single, F.variant_get(F.col("__wrapped"), "$[0]", "variant"))
@@ -57,7 +57,7 @@ def parse_documents(files: DataFrame, content: str = "content") -> DataFrame:
             .when(_as_array(F.col("doc")).isNotNull(), F.lit("array")))
     reason = (F.when(F.col("__wrapped").isNull() | ~single,
                      F.when(F.trim(text) == "", F.lit("empty"))
-                     .when(F.col("__n") > 1, F.lit("several documents"))
+                     .when((F.col("__n") > 1) | json_lines, F.lit("several documents"))
                      .otherwise(F.lit("not valid JSON")))
               .when(kind.isNull(), F.lit("not an object or array")))
     return (out.withColumn("kind", kind).withColumn("skip_reason", reason)
@@ -85,6 +85,21 @@ def envelope_record_count(doc: Column, kind: Column) -> Column:
         F.lit(0))
 
 
+def results_count(doc: Column, kind: Column) -> Column:
+    """Length of an object's Results/results array; 0 without one and for a top-level array."""
+    return F.coalesce(F.when(kind == "object", F.size(envelope_records(doc))), F.lit(0))
+
+
+def nesting_depth(records: DataFrame) -> int:
+    """How deep objects are nested in the records: one scalar, from the braces outside strings."""
+    unquoted = F.regexp_replace(F.regexp_replace(F.to_json("record"), r"\\.", ""), r'"[^"]*+"', "")
+    braces = F.regexp_replace(unquoted, r"[^{}]++", "")
+    depth = F.aggregate(F.split(braces, ""), F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda a, c: F.struct(
+        (a["now"] + F.when(c == "{", 1).when(c == "}", -1).otherwise(0)).alias("now"),
+        F.greatest(a["most"], a["now"] + F.when(c == "{", 1).otherwise(0)).alias("most")), lambda a: a["most"])
+    return records.agg(F.max(depth)).first()[0] or 0
+
+
 def readable_documents(files: DataFrame) -> DataFrame:
     """Parsed documents of non-sidecar files that hold exactly one object or array."""
     parsed = parse_documents(files.where(~is_sidecar(F.col("file_path"))))
@@ -101,12 +116,14 @@ def _is_object(v: Column) -> Column:
     return _variant_type(v).startswith("OBJECT")
 
 
-def record_entries(records: DataFrame, depth: int = DEFAULT_FLATTEN_DEPTH) -> DataFrame:
+def record_entries(records: DataFrame, depth: int | None = None) -> DataFrame:
     """Add ``entries``: the record's fields as ``array<struct<key, value VARIANT>>``.
 
-    Nested objects become ``parent.child`` keys (up to ``depth`` levels); arrays
-    stay values.  A record that is not an object has no entries.
+    Nested objects become ``parent.child`` keys; arrays stay values.  ``depth``
+    is the number of levels to flatten, measured from the records by default.
+    A record that is not an object has no entries.
     """
+    depth = nesting_depth(records) - 1 if depth is None else depth
     out = records.withColumn("entries", F.coalesce(F.map_entries(_as_object(F.col("record"))),
                                                    F.array().cast("array<struct<key:string,value:variant>>")))
     for _ in range(depth):
@@ -139,7 +156,7 @@ def value_number(v: Column) -> Column:
             .when(_variant_type(v) == "STRING", plain_number(F.try_variant_get(v, "$", "string"))))
 
 
-def flatten_fields(files: DataFrame, depth: int = DEFAULT_FLATTEN_DEPTH) -> DataFrame:
+def flatten_fields(files: DataFrame, depth: int | None = None) -> DataFrame:
     """Long form of every readable record: file_path, record_pos, field (as written), value (variant)."""
     records = explode_records(readable_documents(files), keep=["file_path"])
     entries = record_entries(records, depth)

@@ -14,14 +14,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquebay.operators.joins import broadcast_if_small
-
 MAKE_COL, MODEL_COL, LOGO_COL = "c001", "c002", "c003"
 
 
 def field_columns(sheet: DataFrame) -> list[str]:
     """The positional field columns ``c001 ...`` of a sheet table, in order."""
-    return sorted(c for c in sheet.columns if re.fullmatch(r"c[0-9]{3}", c))
+    return sorted((c for c in sheet.columns if re.fullmatch(r"c[0-9]{3,}", c)), key=lambda c: int(c[1:]))
 
 
 def month_columns(sheet: DataFrame) -> list[str]:
@@ -44,7 +42,7 @@ def latest_sheet(sheet: DataFrame) -> DataFrame:
 
 
 def header_labels(sheet: DataFrame, parse_label=None) -> DataFrame:
-    """One row per file: ``months``, the header text of every month column in order.
+    """One row per file, even if its header line repeats: the header text of every month column in order.
 
     With ``parse_label`` (a column function) each entry also carries the
     parsed ``sale_date``, so a label is parsed once per file, not once per cell.
@@ -54,22 +52,18 @@ def header_labels(sheet: DataFrame, parse_label=None) -> DataFrame:
         if parse_label is not None:
             fields.append(parse_label(F.col(c)).alias("sale_date"))
         return F.struct(*fields)
-    return sheet.where(F.col("is_header")).select(
-        "file_path", F.array(*[entry(c) for c in month_columns(sheet)]).alias("months"))
-
+    months = F.array(*[entry(c) for c in month_columns(sheet)])
+    return sheet.where(F.col("is_header")).dropDuplicates(["file_path"]).select("file_path", months.alias("months"))
 
-def with_headers(sheet: DataFrame, parse_label=None, max_header_rows: int = 100_000) -> DataFrame:
-    """Data rows joined to their file's header row (one header per file).
 
-    The header side holds one row per file; it is broadcast when its measured
-    row count is within ``max_header_rows``, else the join shuffles.
-    """
-    headers = broadcast_if_small(header_labels(sheet, parse_label), max_header_rows)
+def with_headers(sheet: DataFrame, parse_label=None) -> DataFrame:
+    """Data rows joined to their file's header row (one header per file)."""
+    headers = header_labels(sheet, parse_label)
     data = sheet.where(~F.col("is_header"))
     return data.join(headers, "file_path", "left")
 
 
-def unpivot_cells(sheet: DataFrame, parse_label=None, max_header_rows: int = 100_000) -> DataFrame:
+def unpivot_cells(sheet: DataFrame, parse_label=None) -> DataFrame:
     """Long rows: one per data row and month column, blanks and nulls included.
 
     Output: file_path, make, model, logo, col, sale_label, cell (and sale_date
@@ -77,7 +71,7 @@ def unpivot_cells(sheet: DataFrame, parse_label=None, max_header_rows: int = 100
     column in the row's own file, as written.
     """
     months = month_columns(sheet)
-    joined = with_headers(sheet, parse_label, max_header_rows)
+    joined = with_headers(sheet, parse_label)
     exploded = joined.select(
         "file_path",
         F.col(MAKE_COL).alias("make"),
@@ -103,19 +97,21 @@ def filled_cells(sheet: DataFrame) -> Column:
     return total.cast("int")
 
 
-def read_sheet_csv(spark: SparkSession, root: str, width: int = 112) -> DataFrame:
+def read_sheet_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read landed sheet CSV files into table form (``file_path, is_header, c001...``).
 
     Each file is read whole (sheets are small documents), split into lines, and
     every line is parsed with the CSV rules (``""`` escapes a quote); the first
-    line of a file is its header.
+    line of a file is its header.  The table is as wide as the widest header.
     """
-    schema = ", ".join(f"c{i:03d} STRING" for i in range(1, width + 1))
     files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
              .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"), "value"))
     lines = files.select("file_path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("line_no", "line"))
     lines = lines.where(~((F.col("line") == "") & (F.col("line_no") > 0)))
+    commas = F.split(F.col("line"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    width = lines.where("line_no = 0").agg(F.max(F.size(commas))).first()[0] or 1
+    schema = ", ".join(f"c{i:03d} STRING" for i in range(1, width + 1))
     parsed = lines.select(
         "file_path",
         (F.col("line_no") == 0).alias("is_header"),

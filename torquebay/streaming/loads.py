@@ -1,12 +1,12 @@
 """Staging loads driven by Structured Streaming over landed files.
 
-Landed inputs arrive as files in a folder.  A file stream source reads them in
-arrival order, a few files per micro-batch, and ``foreachBatch`` cleans each
-batch with the same functions the daily jobs use, then appends only keys the
-staging table does not hold.  The stream's checkpoint records which files were
-processed, so a restarted query neither skips nor repeats a file; a batch that
-is replayed after a failure appends nothing twice because its rows are
-anti-joined against staging before the append.
+Landed inputs arrive as files in a folder.  A file stream source reads all new
+ones in one micro-batch per run, and ``foreachBatch`` cleans them with the same
+functions the daily jobs use, then appends only keys the staging table does not
+hold.  The stream's checkpoint records which files were processed, so a
+restarted query neither skips nor repeats a file; a batch that is replayed after
+a failure appends nothing twice because its rows are anti-joined against staging
+before the append.
 """
 
 from __future__ import annotations
@@ -18,28 +18,23 @@ from pyspark.sql import functions as F
 
 from torquebay.operators import cleaning
 from torquebay.operators.incremental import first_by_order, new_rows
+from torquebay.session import materialize
 from torquebay.sinks.tables import ParquetTable
 
 
-def land_in_order(df: DataFrame, root: str, order_col: str) -> list:
-    """Land rows as files in ``order_col`` order, one write per distinct value (so file times follow it).
-
-    Returns the distinct values in landing order.  Each value's rows become one
-    Parquet file; later values get later file times, which is the order a
-    file stream source reads them in.
-    """
-    values = [r[0] for r in df.select(order_col).distinct().orderBy(order_col).collect()]
-    for value in values:
-        df.where(F.col(order_col) == F.lit(value)).coalesce(1).write.mode("append").parquet(root)
-    return values
-
-
-def _run_stream(spark: SparkSession, source: str, schema, checkpoint: str, handle, files_per_batch: int) -> int:
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def _run_stream(spark: SparkSession, source: str, schema, checkpoint: str, handle) -> None:
+    """Take everything that has landed since the last run in one batch; order inside it is settled by the handler."""
+    stream = spark.readStream.schema(schema).parquet(source)
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return len(query.recentProgress)
+
+
+def append_and_audit(rows: DataFrame, staging: ParquetTable, audit: str, batch_id: int) -> None:
+    """Append a batch's new rows and record their number; a replayed batch replaces its record."""
+    fresh = materialize(rows, "stream-batch")
+    staging.append(fresh)
+    fresh.agg(F.count("*").alias("rows_loaded")).write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}")
 
 
 # -- recalls -------------------------------------------------------------------
@@ -47,57 +42,49 @@ def _run_stream(spark: SparkSession, source: str, schema, checkpoint: str, handl
 RECALL_KEY = ["year", "vehicle_make", "vehicle_model", "recall_id"]
 
 
-def recall_batch_loader(staging: ParquetTable, run_date: dt.date, log: list):
+def recall_batch_loader(staging: ParquetTable, run_date: dt.date, audit: str):
     """foreachBatch handler: clean the batch's recall files and append unseen keys (nulls equal)."""
     def load(batch: DataFrame, batch_id: int) -> None:
         records = cleaning.clean_recall_records(batch, run_date)
         rows = cleaning.project_recalls(records).select("vehicle_make", "vehicle_model", "recall_id", "year",
                                                         "ingestion_date")
         rows = rows.dropDuplicates(RECALL_KEY)
-        fresh = new_rows(rows, staging.read(), RECALL_KEY, null_safe=True).checkpoint(eager=True)
-        staging.append(fresh)
-        log.append((batch_id, fresh.count()))
+        append_and_audit(new_rows(rows, staging.read(), RECALL_KEY, null_safe=True), staging, audit, batch_id)
     return load
 
 
 def stream_recall_files(spark: SparkSession, source: str, staging: ParquetTable, checkpoint: str,
-                        run_date: dt.date, files_per_batch: int = 1) -> list:
+                        run_date: dt.date, audit: str) -> None:
     """Stream landed recall-file rows (file_path, modified_at, content) into recall staging."""
-    log: list = []
     schema = "file_path string, modified_at timestamp, content string"
-    _run_stream(spark, source, schema, checkpoint, recall_batch_loader(staging, run_date, log), files_per_batch)
-    return log
+    _run_stream(spark, source, schema, checkpoint, recall_batch_loader(staging, run_date, audit))
 
 
 # -- macro -------------------------------------------------------------------
 
 
-def macro_batch_loader(staging: ParquetTable, log: list):
+def macro_batch_loader(staging: ParquetTable, audit: str):
     """foreachBatch handler: first published value per key in the batch, appended when the key is unseen."""
     from torquebay.sources.series import scan_observations
 
     def load(batch: DataFrame, batch_id: int) -> None:
         observations = cleaning.clean_observations(scan_observations(batch), keep_position=True)
         first = cleaning.first_published(observations)
-        fresh = new_rows(first, staging.read(), ["series_id", "observation_date"]).checkpoint(eager=True)
-        staging.append(fresh)
-        log.append((batch_id, fresh.count()))
+        append_and_audit(new_rows(first, staging.read(), ["series_id", "observation_date"]), staging, audit, batch_id)
     return load
 
 
 def stream_macro_snapshots(spark: SparkSession, source: str, staging: ParquetTable, checkpoint: str,
-                           files_per_batch: int = 1) -> list:
-    log: list = []
+                           audit: str) -> None:
     schema = ("file_path string, series_id string, snapshot_date date, fetched_at timestamp, "
               "observations array<struct<date:string,value:string,note:string>>")
-    _run_stream(spark, source, schema, checkpoint, macro_batch_loader(staging, log), files_per_batch)
-    return log
+    _run_stream(spark, source, schema, checkpoint, macro_batch_loader(staging, audit))
 
 
 # -- sales -------------------------------------------------------------------
 
 
-def sales_batch_loader(staging: ParquetTable, quarantine: str, log: list):
+def sales_batch_loader(staging: ParquetTable, quarantine: str, audit: str):
     """foreachBatch handler: clean each sheet file on its own, set aside files failing the gates,
     and append each unseen key once, from the earliest file holding it (smallest units there)."""
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -112,19 +99,15 @@ def sales_batch_loader(staging: ParquetTable, quarantine: str, log: list):
         verdict = files.join(negatives, "file_path", "left").withColumn(
             "passed", (F.col("data_rows") > 0) & F.coalesce(F.col("has_make"), F.lit(False))
             & F.coalesce(F.col("has_model"), F.lit(False)) & F.col("negative").isNull()).checkpoint(eager=True)
-        verdict.where(~F.col("passed")).write.mode("append").parquet(quarantine)
+        verdict.where(~F.col("passed")).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         good = rows.join(verdict.where(F.col("passed")).select("file_path"), "file_path", "left_semi")
         typed = good.select("file_path", *cleaning.SALES_KEY,
                             cleaning.round_units(F.col("units_sold")).alias("units_sold"), "year", "month")
         first = first_by_order(typed, cleaning.SALES_KEY, ["file_path", "units_sold"]).drop("file_path")
-        fresh = new_rows(first, staging.read(), cleaning.SALES_KEY).checkpoint(eager=True)
-        staging.append(fresh)
-        log.append((batch_id, fresh.count()))
+        append_and_audit(new_rows(first, staging.read(), cleaning.SALES_KEY), staging, audit, batch_id)
     return load
 
 
 def stream_sales_sheets(spark: SparkSession, source: str, schema, staging: ParquetTable, checkpoint: str,
-                        quarantine: str, files_per_batch: int = 1) -> list:
-    log: list = []
-    _run_stream(spark, source, schema, checkpoint, sales_batch_loader(staging, quarantine, log), files_per_batch)
-    return log
+                        quarantine: str, audit: str) -> None:
+    _run_stream(spark, source, schema, checkpoint, sales_batch_loader(staging, quarantine, audit))

@@ -30,8 +30,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from torquebay.llm.workers import kept
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -135,17 +137,10 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-_loaded: dict[int, ByteBpe] = {}
-
-
 def bpe_of(vocabulary: Broadcast) -> ByteBpe:
     """The coder of a broadcast vocabulary, built once per Python worker."""
     text = vocabulary.value
-    key = hash(text)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = ByteBpe(text)
-    return _loaded[key]
+    return kept(("bpe", hash(text)), lambda: ByteBpe(text))
 
 
 def encoder(vocabulary: Broadcast) -> Callable[[Column], Column]:

@@ -22,6 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from torquebay.llm.workers import kept
+
 UNDETERMINED = "und"
 WORDS_OR_BREAK = re.compile(r"[^\W\d_]+|\n")
 BUCKET_BITS = 17
@@ -32,7 +34,7 @@ PER_LANGUAGE = 250
 CHAIN_WORDS = 64
 ROUNDS = 30
 BATCH_WORDS = 400_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -234,14 +236,10 @@ class Tagger:
         return [(w, self.model.languages[b]) for w, b in zip(words, best, strict=True)]
 
 
-_taggers: dict[int, Tagger] = {}
-
-
 def tagger_of(model: Broadcast) -> Tagger:
     """The tagger of a broadcast model, built once per Python worker."""
-    if model.value is not getattr(_taggers.get(0), "model", None):
-        _taggers[0] = Tagger(model.value)
-    return _taggers[0]
+    value = model.value
+    return kept(("tagger", id(value)), lambda: Tagger(value))
 
 
 def in_batches(texts: list[str | None], size: int) -> list[list[str | None]]:

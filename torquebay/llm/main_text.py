@@ -328,11 +328,11 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     host share one wrapper; a page that does not fit its host's wrapper is
     judged by its own structure; repeated pages give repeated texts.
     """
-    wrappers = materialize(induce_wrappers(pages, url, html), "wrappers").withColumnRenamed("host", "__host")
+    wrappers = materialize(induce_wrappers(pages, url, html), "wrappers").toDF("__host", "__wrapper")
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, wrapper: pa.Array) -> pa.Array:
         return pa.array([main_text(h.as_py(), w.as_py()) for h, w in zip(html, wrapper, strict=True)], pa.string())
 
     return (pages.join(wrappers, host_of(pages[url]) == F.col("__host"), "left")
-            .withColumn(into, extract(pages[html], F.col("wrapper"))).drop("__host", "wrapper"))
+            .withColumn(into, extract(pages[html], F.col("__wrapper"))).drop("__host", "__wrapper"))

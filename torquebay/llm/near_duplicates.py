@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from torquebay.llm.workers import kept
 from torquebay.operators.components import connected_components
 from torquebay.session import materialize
 
@@ -33,7 +34,7 @@ FULL_DEPTH = 8
 TARGET_RECALL = 0.9999
 BLOCK_ROWS = 1000
 BLOCK_CHARS = 8_000_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,15 +58,12 @@ class WordHashes(dict):
         return value
 
 
-_hashes = WordHashes()
-
-
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted hashes of the distinct n-grams of lower-cased words between white space.
 
     A text of fewer words has one n-gram of all its words; one without words has none.
     """
-    hashes = np.array(list(map(_hashes.__getitem__, (text or "").lower().split())), dtype=np.uint64)
+    hashes = np.array(list(map(kept("words", WordHashes).__getitem__, (text or "").lower().split())), dtype=np.uint64)
     n = min(words, len(hashes))
     if not n:
         return hashes

@@ -27,6 +27,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from torquebay.llm.workers import kept
+
 SAMPLE_ROWS = 30_000
 LEXICON_ENTRIES = 5_000
 PREFIXES = range(4, 11)
@@ -101,14 +103,10 @@ class Matcher:
         return sum(found.values()) / math.log(folded.count(" ") + 3) if found else 0.0
 
 
-_matchers: dict[int, Matcher] = {}
-
-
 def matcher_of(model: Broadcast) -> Matcher:
     """The matcher of a broadcast model, built once per Python worker."""
-    if model.value is not getattr(_matchers.get(0), "model", None):
-        _matchers[0] = Matcher(model.value)
-    return _matchers[0]
+    value = model.value
+    return kept(("matcher", id(value)), lambda: Matcher(value))
 
 
 def density(text: Column, model: Broadcast) -> Column:

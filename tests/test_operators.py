@@ -64,8 +64,8 @@ def test_manifest_counts_envelopes_only_and_names_json_lines(spark):
     counts = {r["file_name"]: r["record_count"] for r in audit.recall_manifest(files).collect()}
     assert counts == {"array.json": 0, "envelope.json": 3, "lines.json": 0, "cut.json": 0}
     reasons = {r["file_path"][12:]: r["skip_reason"] for r in rj.parse_documents(files).collect()}
-    assert reasons == {"array.json": None, "envelope.json": None, "lines.json": "several documents",
-                       "cut.json": "not valid JSON"}
+    assert reasons == {"array.json": None, "envelope.json": None, "lines.json": "several_documents",
+                       "cut.json": "invalid"}
 
 
 SHEET = "file_path string, is_header boolean, c001 string, c002 string, c003 string, c004 string"

@@ -38,11 +38,10 @@ def scan_json_tolerant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skipped_recall_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Recall files the tolerant scan skips, with the reason (sidecars included)."""
-    files = read_input(spark, folder, RECALL_FILES)
-    parsed = rj.parse_documents(files)
-    reason = F.when(rj.is_sidecar(F.col("file_path")), F.lit("metadata sidecar")).otherwise(F.col("skip_reason"))
-    return parsed.select("file_path", reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Recall files the load skips because they do not hold exactly one document, with the reason."""
+    parsed = rj.parse_documents(read_input(spark, folder, RECALL_FILES).where(~rj.is_sidecar(F.col("file_path"))))
+    return parsed.where(F.col("skip_reason").isNotNull()).select(
+        "file_path", F.col("skip_reason").alias("reason"), F.octet_length("content").cast("long").alias("file_size_bytes"))
 
 
 def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:

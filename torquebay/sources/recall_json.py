@@ -47,8 +47,9 @@ def parse_documents(files: DataFrame, content: str = "content") -> DataFrame:
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     n_values = F.size(_as_array(in_array))
-    filled = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
-    json_lines = (F.size(filled) > 1) & F.forall(filled, lambda line: F.try_parse_json(line).isNotNull())
+    # documents with only white space between them become a valid list once commas are put there
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, r"([}\]])\s*([{\[])", "$1,$2"), F.lit("]")))
+    several = in_array.isNull() & (F.size(_as_array(listed)) > 1)
     out = files.withColumn("__wrapped", in_array).withColumn("__n", n_values)
     single = F.col("__wrapped").isNotNull() & (F.col("__n") == 1) & in_object.isNotNull()
     doc = F.when(single, F.variant_get(F.col("__wrapped"), "$[0]", "variant"))
@@ -56,10 +57,10 @@ def parse_documents(files: DataFrame, content: str = "content") -> DataFrame:
     kind = (F.when(_as_object(F.col("doc")).isNotNull(), F.lit("object"))
             .when(_as_array(F.col("doc")).isNotNull(), F.lit("array")))
     reason = (F.when(F.col("__wrapped").isNull() | ~single,
-                     F.when(F.trim(text) == "", F.lit("empty"))
-                     .when((F.col("__n") > 1) | json_lines, F.lit("several documents"))
-                     .otherwise(F.lit("not valid JSON")))
-              .when(kind.isNull(), F.lit("not an object or array")))
+                     F.when(trim_unicode(text) == "", F.lit("empty"))
+                     .when(several, F.lit("several_documents"))
+                     .otherwise(F.lit("invalid")))
+              .when(kind.isNull(), F.lit("invalid")))
     return (out.withColumn("kind", kind).withColumn("skip_reason", reason)
             .withColumn("doc", F.when(kind.isNotNull(), F.col("doc")))
             .drop("__wrapped", "__n"))

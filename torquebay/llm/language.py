@@ -33,8 +33,9 @@ WINDOW_WORDS = 200
 PER_LANGUAGE = 250
 CHAIN_WORDS = 64
 ROUNDS = 30
-BATCH_WORDS = 400_000
-REMEMBERED_WORDS = 500_000
+BATCH_WORDS = 60_000
+BATCH_TEXTS = 256
+REMEMBERED_WORDS = 200_000
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -268,12 +269,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     def predict(texts: pa.Array) -> pa.Array:
         tagger = tagger_of(shared)
         names, shares = [], []
-        for batch in in_batches(texts.to_pylist(), BATCH_WORDS * 6):
-            found, share = tagger.languages(batch)
-            names += found
-            shares.append(share)
+        for first in range(0, len(texts), BATCH_TEXTS):
+            for batch in in_batches(texts.slice(first, BATCH_TEXTS).to_pylist(), BATCH_WORDS * 6):
+                found, share = tagger.languages(batch)
+                names += found
+                shares.append(share)
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(np.concatenate(shares or [np.zeros(0)]))], ["lang", "score"])
 
-    found = docs.withColumn("__found", predict(F.col(text)))
+    # as a deterministic function it would run once more for every filter on its result
+    found = docs.withColumn("__found", predict.asNondeterministic()(F.col(text)))
     return found.withColumn(into, F.col("__found.lang")).withColumn(score, F.col("__found.score")).drop("__found")

@@ -51,11 +51,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
-    vocabulary = bpe.share_vocabulary(spark)
-    encode, decode = bpe.encoder(vocabulary), bpe.decoder(vocabulary)
-    encoded = docs.withColumn("token_ids", encode("text"))
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (decode("token_ids") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    code = bpe.round_trip(bpe.share_vocabulary(spark))
+    coded = docs.select("doc_id", "lang", "source", "text", code("text").alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"),
+                        F.size("coded.ids").alias("n_tokens"),
+                        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [

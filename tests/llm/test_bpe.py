@@ -40,3 +40,13 @@ def test_columns(spark, path):
     got = docs.withColumn("t", bpe.encoder(vocabulary)("text")).withColumn("back", bpe.decoder(vocabulary)("t"))
     assert {r["doc_id"]: r["back"] for r in got.collect()} == {i: t or "" for i, t in rows}
     assert docs.limit(0).select(bpe.encoder(vocabulary)("text")).count() == 0
+    both = docs.select("doc_id", bpe.round_trip(vocabulary)("text").alias("both"), "text")
+    encoded = {r["doc_id"]: r["t"] for r in got.collect()}
+    assert {r["doc_id"]: tuple(r["both"]) for r in both.collect()} == {i: (encoded[i], t or "") for i, t in rows}
+
+
+def test_encodes_once_for_several_uses(spark, path):
+    vocabulary = bpe.share_vocabulary(spark, path)
+    ids = spark.createDataFrame([("a b",)], "text string").select(bpe.encoder(vocabulary)("text").alias("ids"))
+    plan = ids.select("ids", bpe.decoder(vocabulary)("ids")).where(F.size("ids") > 0)._jdf.queryExecution()
+    assert plan.executedPlan().toString().count("encode(text") == 1

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from torquebay.llm.workers import kept
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -143,17 +143,30 @@ def bpe_of(vocabulary: Broadcast) -> ByteBpe:
     return kept(("bpe", hash(text)), lambda: ByteBpe(text))
 
 
+def encode_all(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    """Token ids of each text, gathered in one growing buffer."""
+    packed, ends = bytearray(), [0]
+    for text in texts:
+        packed += bpe.encode_packed(text.as_py())
+        ends.append(len(packed) // 4)
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, dtype=np.int32))
+
+
+def decode_all(bpe: ByteBpe, ids: pa.Array) -> pa.Array:
+    """The text of each list of ids."""
+    return pa.array((bpe.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in ids),
+                    pa.string())
+
+
 def encoder(vocabulary: Broadcast) -> Callable[[Column], Column]:
     """Column function: text to array of token ids."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = bpe_of(vocabulary)
-        packed = [bpe.encode_packed(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), dtype=np.int32))
+        return encode_all(bpe_of(vocabulary), texts)
 
-    return encode
+    # as a deterministic function it would run again inside every expression on the ids, such as decoding
+    return encode.asNondeterministic()
 
 
 def decoder(vocabulary: Broadcast) -> Callable[[Column], Column]:
@@ -161,13 +174,26 @@ def decoder(vocabulary: Broadcast) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = bpe_of(vocabulary)
-        return pa.array([bpe.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else ""
-                         for x in ids], pa.string())
+        return decode_all(bpe_of(vocabulary), ids)
 
     return decode
 
 
+def round_trip(vocabulary: Broadcast) -> Callable[[Column], Column]:
+    """Column function: text to a struct of its token ids and the text decoded from them.
+
+    One Python worker does both, where an encoder followed by a decoder takes two.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def code(texts: pa.Array) -> pa.Array:
+        bpe = bpe_of(vocabulary)
+        ids = encode_all(bpe, texts)
+        return pa.StructArray.from_arrays([ids, decode_all(bpe, ids)], ["ids", "decoded"])
+
+    return code.asNondeterministic()
+
+
 def digest_of_ids(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by commas."""
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)

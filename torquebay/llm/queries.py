@@ -30,12 +30,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text and the text they decode to."""
-    vocabulary = bpe.share_vocabulary(spark)
-    encode, decode = bpe.encoder(vocabulary), bpe.decoder(vocabulary)
-    encoded = read_input(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          bpe.digest_of_ids(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    code = bpe.round_trip(bpe.share_vocabulary(spark))
+    coded = read_input(spark, folder, "documents").select("doc_id", code("text").alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        bpe.digest_of_ids(F.col("coded.ids")).alias("ids_sha256"),
+                        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

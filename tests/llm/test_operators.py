@@ -83,6 +83,22 @@ def test_neighbours_recall(spark):
     assert permutation_index.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_recall_with_many_copies(spark):
+    """A third of the vectors are equal, more than are compared exactly."""
+    rows = vectors(3000)[:3000]
+    rows = [(i, rows[0][1] if i % 3 == 0 else v, 0) for i, v, _ in rows]
+    every = np.array([v for _, v, _ in rows], float)
+    got = {}
+    for r in permutation_index.nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 50 == 0).collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    found = {True: [], False: []}
+    for q in range(0, 3000, 50):
+        far = np.sqrt(((every - every[q]) ** 2).sum(axis=1))
+        near = [i for i in np.lexsort((np.arange(3000), far)) if i != q][:10]
+        found[q % 3 == 0].append(len(set(near) & set(got[q])) / 10)
+    assert np.mean(found[True]) == 1 and np.mean(found[False]) >= 0.9
+
+
 @pytest.fixture(scope="module")
 def vocabulary(spark):
     if "TOKENIZER_DIR" not in os.environ:

@@ -3,7 +3,8 @@
 A vector is represented by the pivots nearest to it, in order, and posted in
 the inverted file of each of them.  A query reads the files of its own nearest
 pivots, ranks the vectors found by the footrule distance between the two
-orders, and compares the best of them exactly.
+orders, and compares the best of them exactly.  Equal vectors are posted once,
+so copies neither crowd out other vectors nor each other.
 
 The pivots are a bounded sample (``PIVOTS`` vectors); every vector is indexed.
 """
@@ -40,7 +41,7 @@ class PermutationIndex:
         self.files = np.searchsorted(near.ravel()[order], np.arange(len(pivots) + 1))
 
     def candidates(self, queries: np.ndarray, size: int) -> list[np.ndarray]:
-        """Per query the ``size`` rows with the smallest footrule distance.
+        """Per query the ``size`` rows with the smallest footrule distance, and all that tie with the last of them.
 
         With absent pivots placed last, the footrule distance of two orders is
         a constant less twice the sum of n - max(place, place) over the pivots
@@ -52,24 +53,30 @@ class PermutationIndex:
             for place, pivot in enumerate(near):
                 file = slice(self.files[pivot], self.files[pivot + 1])
                 shared[self.posted[file]] += self.n - np.maximum(self.places[file], place)
-            out.append(np.argpartition(-shared, size - 1)[:size] if size < len(shared) else np.arange(len(shared)))
+            last = len(shared) - min(size, len(shared))
+            out.append(np.flatnonzero(shared >= np.partition(shared, last)[last]))
         return out
 
 
 def search_index(shard: pd.DataFrame, block: pd.DataFrame, pivots: np.ndarray, k: int, share: float) -> pd.DataFrame:
     """The nearest ``k`` rows found in a shard for each query."""
-    rows, queries, ids = matrix(shard["vector"]), matrix(block["vector"]), shard["vec_id"].to_numpy()
+    shard = shard.sort_values("vec_id", kind="stable")
+    rows, queries, ids = matrix(shard["vector"]) + 0.0, matrix(block["vector"]), shard["vec_id"].to_numpy()
     size = max(4 * k, int(share * len(rows)))
+    vector_of = pd.factorize(pd.Series([r.tobytes() for r in rows]))[0]
+    different = rows[np.unique(vector_of, return_index=True)[1]]
     if len(pivots):
-        candidates = PermutationIndex(rows, pivots).candidates(queries, size)
+        candidates = PermutationIndex(different, pivots).candidates(queries, size)
     else:
-        candidates = [np.arange(len(rows))] * len(queries)
+        candidates = [np.arange(len(different))] * len(queries)
     out_ids, out_scores = [], []
     for query, own, chosen in zip(queries, block["vec_id"], candidates, strict=True):
-        chosen = chosen[ids[chosen] != own]
-        far = np.sqrt(((rows[chosen] - query) ** 2).sum(axis=1))
-        top = np.lexsort((ids[chosen], far))[:k]
-        out_ids.append(ids[chosen][top])
+        far = np.full(len(different), np.nan)
+        far[chosen] = np.sqrt(((different[chosen] - query) ** 2).sum(axis=1))
+        far = far[vector_of]
+        near = np.flatnonzero(~np.isnan(far) & (ids != own))
+        top = near[np.argsort(far[near], kind="stable")[:k]]  # rows are in the order of their ids
+        out_ids.append(ids[top])
         out_scores.append(far[top])
     return results(block["vec_id"], out_ids, out_scores)
 

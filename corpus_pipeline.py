@@ -13,19 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebay.llm import bpe, language, lines, mixing, near_duplicates
+from torquebay.operators.ordering import with_position
 from torquebay.plans.inputs import read_input
 from torquebay.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be determined, and those without an id.
+    """Drop documents without a letter in their text, which are in no language.
 
-    A missing language label is filled with the predicted one.
+    A missing language label is filled with the predicted one, which is ``und``
+    if the table has no labelled texts to learn from.
     """
     model = language.train_language_model(docs)
-    found = language.identify_language(docs, model, into="__lang", score="__score")
-    kept = found.where((F.col("__lang") != language.UNDETERMINED) & F.col("doc_id").isNotNull())
-    return kept.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(written, model, into="__lang", score="__score")
+    return found.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,17 +37,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicates(docs)
-    kept = classes.where("class_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate class.
+
+    Rows are compared by their position, so those without an id or with a
+    repeated one count as documents of their own; rows without an id come last.
+    """
+    placed = with_position(docs, F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), name="__row")
+    classes = near_duplicates.near_duplicates(placed, doc_id="__row")
+    kept = classes.where("class_id = doc_id").select(F.col("doc_id").alias("__row"))
+    return placed.join(kept, "__row").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, 0 to 3 times."""
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    copies = mixing.mix_sources(sized).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies.where("__copies > 0"), "doc_id")
+    # ids can be missing or repeated; with a digest of the text they tell documents apart
+    keyed = docs.withColumn("__row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    sized = keyed.select("__row", "source", mixing.word_count(F.col("text")).alias("size"))
+    copies = (mixing.mix_sources(sized, doc_id="__row").groupBy(F.col("doc_id").alias("__row"))
+              .agg(F.max("copies").alias("__copies")))
+    taken = keyed.join(copies.where("__copies > 0"), "__row")
     return mixing.repeat_rows(taken, F.col("__copies")).select(*docs.columns)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -62,20 +63,32 @@ class Block:
 
 
 class PageParser(HTMLParser):
-    """Builds the tree of blocks of a page, forgiving missing end tags."""
+    """Builds the tree of blocks of a page, forgiving missing end tags.
+
+    The tree has a bounded depth: text nested deeper goes to the block around
+    it, except that of blocks to skip.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Block("#page")
-        self.open = [self.root]
+        # open elements, each with the block that takes its text
+        self.open = [(self.root.tag, self.root)]
+        self.count = Counter()
         self.in_link = 0
 
     def close_to(self, tags: set[str], limits: set[str]) -> None:
+        if not any(self.count[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
+            tag = self.open[i][0]
+            if tag in tags:
+                self.count.subtract(tag for tag, _ in self.open[i:])
                 del self.open[i:]
+                if i >= MAX_DEPTH:
+                    self.open[-1][1].parts.append(Block("#break"))
                 return
-            if self.open[i].tag in limits:
+            if tag in limits:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,7 +96,7 @@ class PageParser(HTMLParser):
             self.in_link += tag == "a"
             return
         if tag == "br":
-            self.open[-1].parts.append(" ")
+            self.open[-1][1].parts.append(" ")
             return
         if tag in ENDS_PARAGRAPH:
             self.close_to({"p"}, LIMITS)
@@ -95,9 +108,15 @@ class PageParser(HTMLParser):
                 marks += " " + value.lower()
             hidden = hidden or name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "")
         block = Block(tag, re.sub(r"\d+", "", marks).strip(), hidden)
-        self.open[-1].parts.append(block)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(block)
+        around = self.open[-1][1]
+        if len(self.open) >= MAX_DEPTH and block.skip <= around.skip:
+            around.parts.append(Block("#break"))
+            block = around
+        else:
+            around.parts.append(block)
+        if tag not in VOID:
+            self.open.append((tag, block))
+            self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -107,7 +126,7 @@ class PageParser(HTMLParser):
             self.close_to({tag}, {"td", "th"} - {tag} if tag not in ("tr", "table") else set())
 
     def handle_data(self, data: str) -> None:
-        block = self.open[-1]
+        block = self.open[-1][1]
         block.parts.append(data)
         if self.in_link:
             block.links += len(data)

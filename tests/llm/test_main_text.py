@@ -23,3 +23,11 @@ def test_text_after_deep_nesting_stays_and_deep_scripts_go():
         return f"<body><article><div><p>{words('first', i)}</p>{deep}</div><p>{words('last', i)}</p></article></body>"
 
     assert texts(page) == [f"{words('first', i)}\ndeep{i}\n{words('last', i)}" for i in range(8)]
+
+
+def test_article_split_over_two_blocks_stays_whole():
+    def page(i):
+        return (f"<body><div id='top'><a href='/'>Home {i}</a></div><div class='page'><div class='lead'><p>{words('lead', i)}</p>"
+                f"</div><div class='story'><p>{words('story', i, 60)}</p></div></div><div>All rights reserved</div></body>")
+
+    assert texts(page) == [f"{words('lead', i)}\n{words('story', i, 60)}" for i in range(8)]

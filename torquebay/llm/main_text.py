@@ -48,6 +48,7 @@ MARKS = re.compile(
 MAX_DEPTH = 100
 MIN_PAGES = 4
 SHARE_OF_PAGES = 0.5
+NEXT_TO_NOTHING = 0.02
 ROUND_OF_PARTS = 64
 
 
@@ -216,10 +217,18 @@ def fold(into: Node, other: Node, same_page: bool = False) -> None:
             at += 1
 
 
-def weigh(node: Node, pages: int) -> int:
-    """Characters under a node that are neither links nor constant over the pages."""
-    own = node.chars - node.links if node.varies or pages < MIN_PAGES else 0
-    return max(own, 0) + sum(weigh(k, pages) for k in node.kids)
+def is_root(node: Node) -> bool:
+    return node.label.partition(".")[0] in CONTENT_ROOTS
+
+
+def weigh(node: Node, pages: int, counts: bool = True) -> int:
+    """Characters under a node that are neither links nor constant over the pages.
+
+    Unless ``counts`` holds, only those inside an article or main element.
+    """
+    counts = counts or is_root(node)
+    own = node.chars - node.links if counts and (node.varies or pages < MIN_PAGES) else 0
+    return max(own, 0) + sum(weigh(k, pages, counts) for k in node.kids)
 
 
 def content_of(wrapper: Node) -> tuple[Node, set[int]]:
@@ -227,13 +236,18 @@ def content_of(wrapper: Node) -> tuple[Node, set[int]]:
     pages, node = wrapper.pages, wrapper
     if not weigh(node, pages):
         pages = 1  # every page is the same, so nothing tells template from content
-    while node.kids and node.label.partition(".")[0] not in CONTENT_ROOTS:
+    while node.kids and not is_root(node):
         if any(re.match(r"h[12]\b", k.label) for k in node.kids):
             break
-        inner = [sum(weigh(x, pages) for x in k.kids) for k in node.kids]
-        if max(inner) * 2 <= weigh(node, pages):
+        total = weigh(node, pages)
+        every = weigh(node, pages, False) * 2 <= total  # else articles hold most, and text beside them is none
+        sizes = [weigh(k, pages, every) for k in node.kids]
+        largest = node.kids[sizes.index(max(sizes))]
+        if weigh(node, pages, every) - max(sizes) > NEXT_TO_NOTHING * total:
+            break
+        if not is_root(largest) and sum(weigh(k, pages) for k in largest.kids) * 2 <= total:
             break
-        node = node.kids[inner.index(max(inner))]
+        node = largest
     template, todo = set(), list(node.kids) if pages >= MIN_PAGES else []
     while todo:
         kid = todo.pop()

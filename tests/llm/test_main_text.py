@@ -31,3 +31,17 @@ def test_article_split_over_two_blocks_stays_whole():
                 f"</div><div class='story'><p>{words('story', i, 60)}</p></div></div><div>All rights reserved</div></body>")
 
     assert texts(page) == [f"{words('lead', i)}\n{words('story', i, 60)}" for i in range(8)]
+
+
+def test_names_of_blocks_do_not_hide_the_article():
+    def page(i, start="<article>", end="</article>"):
+        return (f"<body><div>Today {i}</div><div class='content-sidebar-wrap'><div class='content has-sidebar'>{start}"
+                f"<h2 id='cookies'>Baking {i}</h2><p>{words('text', i)}</p><div class='ad'>Buy {i}</div>"
+                f"<section id='related-work'><p>{words('work', i)}</p></section>{end}</div>"
+                f"<div class='sidebar'><p>{words('side', i)}</p></div></div>"
+                f"<div class='comments'><article>{words('comment', i)}</article></div></body>")
+
+    want = [f"Baking {i}\n{words('text', i)}\n{words('work', i)}" for i in range(8)]
+    assert texts(page) == want
+    assert texts(page, 1) == want[:1]
+    assert texts(lambda i: page(i, "<div>", "</div>").replace("<article>", "<p>").replace("</article>", "</p>")) == want

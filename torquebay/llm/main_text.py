@@ -5,7 +5,8 @@ of its block elements; the trees of a host are aligned by simple tree matching
 and merged into one wrapper, which knows for every node how much text it holds,
 how much of that is links, and whether the text varies between pages.  Constant
 nodes are template; the part of the wrapper with most varying text that is not
-marked as menu, advert, comments or the like is the content.
+marked as menu, advert, comments or the like is the content.  Marks are hints:
+a marked block that holds the content is kept.
 
 Wrappers are merged from partial ones, so a host may hold any share of all pages.
 """
@@ -40,6 +41,7 @@ LIMITS = {"ul", "ol", "dl", "table", "td", "th", "article", "section", "div", "b
 NEVER_CONTENT = {"head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button",
                  "select", "textarea", "iframe", "svg", "dialog", "menu", "object", "canvas"}
 CONTENT_ROOTS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|nav|navbar|navigation|menu|sidebar|footer|breadcrumbs?|comments?|"
     r"replies|respond|disqus|cookies?|consent|notice|gdpr|popup|modal|overlay|newsletter|subscribe|signup|share|"
@@ -49,25 +51,39 @@ MAX_DEPTH = 100
 MIN_PAGES = 4
 SHARE_OF_PAGES = 0.5
 NEXT_TO_NOTHING = 0.02
+FAR_MORE = 5
 ROUND_OF_PARTS = 64
 
 
 class Block:
     """A block element: ``parts`` are texts and blocks in page order."""
 
-    __slots__ = ("tag", "label", "parts", "links", "skip")
+    __slots__ = ("tag", "label", "parts", "links", "skip", "mark")
 
-    def __init__(self, tag: str, marks: str = "", hidden: bool = False) -> None:
+    def __init__(self, tag: str, marks: str = "", hidden: bool = False, mark: int = 0) -> None:
         self.tag, self.parts, self.links = tag, [], 0
         self.label = f"{tag}.{marks}" if marks else tag
-        self.skip = hidden or tag in NEVER_CONTENT or tag not in ("html", "body") and bool(MARKS.search(marks))
+        self.skip, self.mark = hidden or tag in NEVER_CONTENT, mark
+
+
+def mark_of(tag: str, names: str, anchor: str) -> int:
+    """Whether a block's class and role (``names``) or its id hint that it is no content: 2 if so, else 0.
+
+    Headings and sections have ids that name their subject: a section's id
+    alone gives 1, a hint that counts outside the content only.
+    """
+    if tag in ("html", "body"):
+        return 0
+    if MARKS.search(names):
+        return 2
+    return 0 if tag in HEADINGS or not MARKS.search(anchor) else 1 if tag == "section" else 2
 
 
 class PageParser(HTMLParser):
     """Builds the tree of blocks of a page, forgiving missing end tags.
 
     The tree has a bounded depth: text nested deeper goes to the block around
-    it, except that of blocks to skip.
+    it, except that of blocks to skip and of marked ones.
     """
 
     def __init__(self) -> None:
@@ -103,14 +119,18 @@ class PageParser(HTMLParser):
             self.close_to({"p"}, LIMITS)
         if tag in ENDS_LIKE:
             self.close_to(ENDS_LIKE[tag], LIMITS - ENDS_LIKE[tag])
-        marks, hidden = "", False
+        marks, names, anchor, hidden = "", "", "", False
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 marks += " " + value.lower()
+                if name == "id":
+                    anchor = re.sub(r"\d+", "", value.lower())
+                else:
+                    names += " " + re.sub(r"\d+", "", value.lower())
             hidden = hidden or name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "")
-        block = Block(tag, re.sub(r"\d+", "", marks).strip(), hidden)
+        block = Block(tag, re.sub(r"\d+", "", marks).strip(), hidden, mark_of(tag, names, anchor))
         around = self.open[-1][1]
-        if len(self.open) >= MAX_DEPTH and block.skip <= around.skip:
+        if len(self.open) >= MAX_DEPTH and (block.skip, block.mark) <= (around.skip, around.mark):
             around.parts.append(Block("#break"))
             block = around
         else:
@@ -143,25 +163,26 @@ def parse(html: str) -> Block:
 class Node:
     """A wrapper node: adjacent alike blocks of all aligned pages taken together."""
 
-    __slots__ = ("label", "pages", "chars", "links", "digest", "varies", "kids", "blocks")
+    __slots__ = ("label", "pages", "chars", "links", "digest", "varies", "mark", "kids", "blocks")
 
     def __init__(self, label: str, pages: int = 1, chars: int = 0, links: int = 0, digest: int = 0,
-                 varies: bool = False, kids: list[Node] | None = None, blocks: list[Block] | None = None) -> None:
+                 varies: bool = False, mark: int = 0, kids: list[Node] | None = None, blocks: list[Block] | None = None) -> None:
         self.label, self.pages, self.chars, self.links = label, pages, chars, links
-        self.digest, self.varies, self.kids, self.blocks = digest, varies, kids or [], blocks or []
+        self.digest, self.varies, self.mark, self.kids, self.blocks = digest, varies, mark, kids or [], blocks or []
 
     def pack(self) -> list:
-        return [self.label, self.pages, self.chars, self.links, self.digest, self.varies, [k.pack() for k in self.kids]]
+        return [self.label, self.pages, self.chars, self.links, self.digest, self.varies, self.mark,
+                [k.pack() for k in self.kids]]
 
     @classmethod
     def unpack(cls, packed: list) -> Node:
-        return cls(*packed[:6], kids=[cls.unpack(k) for k in packed[6]])
+        return cls(*packed[:7], kids=[cls.unpack(k) for k in packed[7]])
 
 
 def outline(block: Block) -> Node:
     """The page's tree with runs of alike siblings folded into one node."""
     text = [p for p in block.parts if isinstance(p, str)]
-    node = Node(block.label, blocks=[block])
+    node = Node(block.label, mark=block.mark, blocks=[block])
     for part in text:
         node.digest = zlib.crc32(part.strip().encode("utf-8", "replace"), node.digest)
         node.chars += len(part)
@@ -221,33 +242,66 @@ def is_root(node: Node) -> bool:
     return node.label.partition(".")[0] in CONTENT_ROOTS
 
 
-def weigh(node: Node, pages: int, counts: bool = True) -> int:
+def weigh(node: Node, pages: int, counts: bool = True, opened: dict[int, Node] | None = None) -> int:
     """Characters under a node that are neither links nor constant over the pages.
 
     Unless ``counts`` holds, only those inside an article or main element.
+    With ``opened``, marked nodes inside count only if they are among them.
     """
     counts = counts or is_root(node)
     own = node.chars - node.links if counts and (node.varies or pages < MIN_PAGES) else 0
-    return max(own, 0) + sum(weigh(k, pages, counts) for k in node.kids)
+    return max(own, 0) + sum(weigh(k, pages, counts, opened) for k in node.kids
+                             if opened is None or not k.mark or id(k) in opened)
+
+
+def open_marked(scope: Node, pages: int, opened: dict[int, Node]) -> None:
+    """Add to ``opened`` the marked nodes that hold the content in spite of their names.
 
+    Such a node holds far more than all that is not marked: of the text inside
+    articles if there is any, else of all text.
+    """
+    every = not weigh(scope, pages, False)
+    while True:
+        marked, todo = [], [(scope, every)]
+        while todo:
+            node, counts = todo.pop()
+            counts = counts or is_root(node)
+            for kid in node.kids:
+                if kid.mark and id(kid) not in opened:
+                    marked.append((weigh(kid, pages, counts), kid))
+                else:
+                    todo.append((kid, counts))
+        size, largest = max(marked, key=lambda m: m[0], default=(0, scope))
+        if size <= FAR_MORE * weigh(scope, pages, every, opened) or \
+                2 * weigh(largest, pages) <= weigh(scope, pages, True, opened):
+            return
+        opened[id(largest)] = largest
 
-def content_of(wrapper: Node) -> tuple[Node, set[int]]:
-    """The wrapper node that holds the content, and the constant nodes inside it."""
+
+def content_of(wrapper: Node) -> tuple[Node, set[int], dict[int, Node]]:
+    """The wrapper node that holds the content, the constant nodes inside it, and the marked nodes to keep."""
     pages, node = wrapper.pages, wrapper
     if not weigh(node, pages):
         pages = 1  # every page is the same, so nothing tells template from content
-    while node.kids and not is_root(node):
-        if any(re.match(r"h[12]\b", k.label) for k in node.kids):
+    opened: dict[int, Node] = {}
+    open_marked(node, pages, opened)
+    while not is_root(node):
+        kids = [k for k in node.kids if not k.mark or id(k) in opened]
+        if not kids:
+            break
+        if any(re.match(r"h[12]\b", k.label) for k in kids):
             break
-        total = weigh(node, pages)
-        every = weigh(node, pages, False) * 2 <= total  # else articles hold most, and text beside them is none
-        sizes = [weigh(k, pages, every) for k in node.kids]
-        largest = node.kids[sizes.index(max(sizes))]
-        if weigh(node, pages, every) - max(sizes) > NEXT_TO_NOTHING * total:
+        total = weigh(node, pages, True, opened)
+        every = weigh(node, pages, False, opened) * 2 <= total  # else articles hold most, and text beside them is none
+        sizes = [weigh(k, pages, every, opened) for k in kids]
+        largest = kids[sizes.index(max(sizes))]
+        if weigh(node, pages, every, opened) - max(sizes) > NEXT_TO_NOTHING * total:
             break
-        if not is_root(largest) and sum(weigh(k, pages) for k in largest.kids) * 2 <= total:
+        inner = sum(weigh(k, pages, True, opened) for k in largest.kids if not k.mark or id(k) in opened)
+        if not is_root(largest) and inner * 2 <= total:
             break
         node = largest
+    open_marked(node, pages, opened)
     template, todo = set(), list(node.kids) if pages >= MIN_PAGES else []
     while todo:
         kid = todo.pop()
@@ -255,17 +309,17 @@ def content_of(wrapper: Node) -> tuple[Node, set[int]]:
             template.add(id(kid))
         else:
             todo += kid.kids
-    return node, template
+    return node, template, opened
 
 
 @lru_cache(maxsize=4096)
-def learned(packed: str) -> tuple[Node, Node, set[int]]:
+def learned(packed: str) -> tuple[Node, Node, set[int], dict[int, Node]]:
     wrapper = Node.unpack(json.loads(packed))
     return wrapper, *content_of(wrapper)
 
 
-def texts_of(block: Block, dropped: set[int], in_content: bool) -> Iterator[str]:
-    """Texts of a block and the blocks inside it, in page order."""
+def texts_of(block: Block, dropped: set[int], shown: set[int], in_content: bool) -> Iterator[str]:
+    """Texts of a block and the blocks inside it, in page order; of marked ones only those ``shown``."""
     held: list[str] = []
     for part in block.parts:
         if isinstance(part, str):
@@ -273,8 +327,10 @@ def texts_of(block: Block, dropped: set[int], in_content: bool) -> Iterator[str]
             continue
         yield "".join(held)
         held.clear()
-        if not part.skip and id(part) not in dropped and (in_content or part.tag != "header"):
-            yield from texts_of(part, dropped, in_content or part.tag in CONTENT_ROOTS)
+        if part.skip or id(part) in dropped or part.mark > 1 and id(part) not in shown:
+            continue
+        if in_content or part.tag != "header":
+            yield from texts_of(part, dropped, shown, in_content or part.tag in CONTENT_ROOTS)
     yield "".join(held)
 
 
@@ -283,21 +339,25 @@ def main_text(html: str | None, wrapper: str | None) -> str:
     if not html:
         return ""
     page = outline(parse(html))
-    blocks, dropped = [], set()
+    blocks, dropped, shown = [], set(), set()
     if wrapper:
-        tree, content, template = learned(wrapper)
+        tree, content, template, opened = learned(wrapper)
         todo = [(tree, page)]
         while todo:
             known, own = todo.pop()
             if known is content:
                 blocks = own.blocks
+            if id(known) in opened:
+                shown.update(map(id, own.blocks))
             if id(known) in template:
                 dropped.update(map(id, own.blocks))
             else:
                 todo += [(known.kids[i], own.kids[j]) for i, j in match(known, own)[1]]
     if not blocks:
-        blocks = content_of(page)[0].blocks
-    lines = (" ".join(t.split()) for b in blocks for t in texts_of(b, dropped, b.tag in CONTENT_ROOTS))
+        content, _, opened = content_of(page)
+        blocks = content.blocks
+        shown.update(id(b) for node in opened.values() for b in node.blocks)
+    lines = (" ".join(t.split()) for b in blocks for t in texts_of(b, dropped, shown, b.tag in CONTENT_ROOTS))
     return "\n".join(line for line in lines if line)
 
 

@@ -28,3 +28,10 @@ def test_unlabelled_documents_and_those_without_an_id_stay(spark):
     texts = invented(6)
     rows = [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (3, None), (4, "12 !"), (None, "")]
     assert prepared(spark, rows) == sorted(rows[:4], key=str)
+
+
+def test_repeated_ids_with_other_texts_stay(spark):
+    texts = invented(3)
+    near = texts[0].rsplit(" ", 1)[0] + " other"
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[2]), (2, near), (None, near + " end")]
+    assert prepared(spark, rows) == sorted(rows[:3], key=str)

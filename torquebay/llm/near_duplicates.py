@@ -2,10 +2,10 @@
 
 1. Texts become sets of hashed n-grams of words.  Documents with equal sets are
    one class of copies, represented by its smallest id from here on.
-2. A MinHash LSH forest indexes the representatives: each tree sorts documents
-   by a sequence of minima, and documents that share a prefix are candidates.
-   Prefixes start at full depth and are shortened tree by tree until a pair at
-   the threshold shares one with the target probability.
+2. MinHash bands index the representatives: a band is a hash of a few minima,
+   and documents that share one are candidates.  The bands' lengths are fixed
+   beforehand, so that a pair at the threshold shares one with the target
+   probability.
 3. Candidates form groups, found as connected components.  Groups are compared
    exactly, in blocks of bounded size, without emitting pairs: each block
    returns its documents' numbers of links and a spanning forest of the links.

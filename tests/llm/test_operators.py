@@ -154,6 +154,26 @@ def test_toxicity(spark):
     assert not held
 
 
+def test_toxicity_of_short_words(spark):
+    """Invented insults of three letters, and of two characters in made-up Korean and Chinese texts."""
+    rng = random.Random(7)
+    draw = lambda letters, k: "".join(rng.choices(letters, k=k))
+    latin = lambda *extra: " ".join([*(draw("klmnrtau", 6) for _ in range(30)), *extra, draw("klmnrtau", 6)])
+    korean = lambda *extra: " ".join([*(draw("가나다라마바사아자차", 3) for _ in range(30)), *extra])
+    chinese = lambda extra="": draw("天地人山水火木金土日月", 40) + extra + draw("天地人山水火木金土日月", 20)
+    rows = []
+    for i in range(900):
+        text, insult = [(latin, "zug"), (korean, "퉤퉷" + draw("가나다", 1)), (chinese, "鼠瓜")][i % 3]
+        rows.append((i, text(insult) if i % 5 == 0 else text(), int(i % 5 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id long, toxic int")
+    model = toxicity.train_toxicity_model(docs, labels, ~language.held_out(F.col("doc_id")))
+    cases = [latin("Zug"), korean("퉤퉷라"), chinese("鼠瓜"), latin("zugkla", "klazug"), latin(), korean(), chinese()]
+    probe = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score_toxicity(probe, model).collect()}
+    assert [got[i] for i in range(7)] == [True] * 3 + [False] * 4
+
+
 PAGE = """<html><head><title>{i}</title><style>p{{}}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
 <div id="top"><ul><li><a href="/a">Home {i}</a></li></ul></div><div class="cookie-notice">We use {i} cookies</div>
 <div class="page"><div class="post"><h2>Title {i} &amp; more</h2><p>Text  {i}

@@ -1,9 +1,11 @@
 """Toxicity of texts by a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts and
-digits that stand for letters become plain letters.  The lexicon holds word
-beginnings whose share among toxic documents is far above that among clean
-ones; an Aho-Corasick automaton finds all of them in one pass.  Matches inside
+digits that stand for letters become plain letters.  The lexicon holds words and
+word beginnings whose share among toxic documents is far above that among clean
+ones; an Aho-Corasick automaton finds all of them in one pass.  Short words
+match whole words only.  Chinese and Japanese put no spaces between words, so
+their entries are short runs of characters and match anywhere.  Matches inside
 exception phrases do not count.  The weight found is normalised by the length
 of the text and turned into a score between 0 and 1.
 
@@ -40,16 +42,26 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "sore loser")
 FOLDS = str.maketrans("аеорсухіјѕԁһոɡ" "αοενικρτυ" "013457@$!",
                       "aeopcyxijsdhng" "aoevikptu" "oieastasi")
 WORD = re.compile(r"[^\W\d_]+")
+UNSPACED = re.compile(r"[\u3041-\u3096\u30a1-\u30fa\u30fc\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+UNSPACED_RUNS = range(2, 5)
+HANGUL_PREFIXES = range(2, 11)  # a syllable is two or three letters
 
 
 def fold_text(text: str) -> str:
     return text.lower().translate(FOLDS)
 
 
+def prefixes_of(word: str) -> range:
+    """Lengths at which a word's beginning can be an entry."""
+    return HANGUL_PREFIXES if "\uac00" <= word[0] <= "\ud7a3" else PREFIXES
+
+
 def beginnings(text: str) -> set[str]:
-    """Candidate entries of a folded text: its words and their beginnings."""
-    words = {w for w in WORD.findall(text) if len(w) >= PREFIXES.start}
-    return words | {w[:n] for w in words for n in PREFIXES if n < len(w)}
+    """Candidate entries of a folded text: its words, their beginnings, and short runs of unspaced characters."""
+    words = set(WORD.findall(text))
+    runs = set(UNSPACED.findall(text))
+    return (words | {w[:n] for w in words for n in prefixes_of(w) if n < len(w)}
+            | {r[i:i + n] for r in runs for n in UNSPACED_RUNS for i in range(len(r) - n + 1)})
 
 
 def evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> tuple[float, float]:
@@ -77,22 +89,26 @@ class Matcher:
         self.model = model
         self.entries = ahocorasick.Automaton()
         for entry, weight in model.weights.items():
-            self.entries.add_word(entry, (len(entry), weight))
+            inside = bool(UNSPACED.fullmatch(entry)) and len(entry) >= UNSPACED_RUNS.start
+            whole = not inside and len(entry) < prefixes_of(entry).start
+            self.entries.add_word(entry, (len(entry), weight, inside, whole))
         for phrase in map(fold_text, model.exceptions):
-            self.entries.add_word(phrase, (len(phrase), None))
+            self.entries.add_word(phrase, (len(phrase), None, False, False))
         if len(self.entries):
             self.entries.make_automaton()
 
     def density(self, text: str | None) -> float:
-        """Summed weight of matches at word starts, over the logarithm of the number of words."""
+        """Summed weight of matches, over the logarithm of the number of words."""
         if not text or not len(self.entries):
             return 0.0
         folded = fold_text(text)
         found: dict[int, float] = {}
         excused: list[tuple[int, int]] = []
-        for end, (length, weight) in self.entries.iter(folded):
+        for end, (length, weight, inside, whole) in self.entries.iter(folded):
             start = end - length + 1
-            if start and folded[start - 1].isalpha():
+            if not inside and start and folded[start - 1].isalpha():
+                continue
+            if whole and folded[end + 1:end + 2].isalpha():
                 continue
             if weight is None:
                 excused.append((start, end))

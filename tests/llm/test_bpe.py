@@ -50,3 +50,19 @@ def test_encodes_once_for_several_uses(spark, path):
     ids = spark.createDataFrame([("a b",)], "text string").select(bpe.encoder(vocabulary)("text").alias("ids"))
     plan = ids.select("ids", bpe.decoder(vocabulary)("ids")).where(F.size("ids") > 0)._jdf.queryExecution()
     assert plan.executedPlan().toString().count("encode(text") == 1
+
+
+def test_documents_in_small_batches(spark, path):
+    """Another column has the name of the text's bytes; one text is much longer than a batch."""
+    from torquebay.llm import workers
+    rows = [(i, t, "kept") for i, t in enumerate([*ODD, None, "long text " * 50_000])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
+    vocabulary = bpe.share_vocabulary(spark, path)
+    want = {r["doc_id"]: list(r["t"]) for r in docs.select("doc_id", bpe.encoder(vocabulary)("text").alias("t")).collect()}
+    got = bpe.encode_documents(docs, vocabulary).collect()
+    assert {r["doc_id"]: list(r["token_ids"]) for r in got} == want
+    assert all(r["lossless"] and r["ids"] == "kept" for r in got)
+    assert bpe.encode_documents(docs.limit(0), vocabulary).count() == 0
+    import pyarrow as pa
+    batch = pa.RecordBatch.from_arrays([pa.array(["ab", None, "cdefgh", "i"])], names=["text"])
+    assert [b.num_rows for b in workers.small_batches([batch], "text", 3)] == [2, 1, 1]

@@ -27,10 +27,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from torquebay.llm.workers import kept
+from torquebay.llm.workers import kept, small_batches
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 REMEMBERED = 250_000
@@ -194,6 +195,28 @@ def round_trip(vocabulary: Broadcast) -> Callable[[Column], Column]:
     return code.asNondeterministic()
 
 
+def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids",
+                     lossless: str = "lossless") -> DataFrame:
+    """Replace ``text`` by its token ids and whether they decode to the same text.
+
+    The decoded text is compared where it is made and never leaves the worker.
+    Texts pass in small batches, so a worker's memory follows the longest text.
+    """
+    rest = [f for f in docs.schema.fields if f.name != text]
+    schema = T.StructType([*rest, T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(lossless, T.BooleanType())])
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        bpe = bpe_of(vocabulary)
+        for batch in small_batches(batches, text):
+            coded = encode_all(bpe, batch[text])
+            same = [bpe.decode(x.values.to_numpy(zero_copy_only=False)) == (t.as_py() or "")
+                    for x, t in zip(coded, batch[text], strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in rest), coded, pa.array(same, pa.bool_())],
+                                             names=schema.fieldNames())
+
+    return docs.mapInArrow(encode, schema)
+
+
 def digest_of_ids(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by commas."""
     return F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)

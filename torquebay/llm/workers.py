@@ -1,10 +1,14 @@
-"""State that Python workers keep between batches."""
+"""State that Python workers keep between batches, and batches of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 Kept = TypeVar("Kept")
 
 _kept: dict[Hashable, object] = {}
@@ -16,3 +20,15 @@ def kept(key: Hashable, make: Callable[[], Kept]) -> Kept:
         _kept.clear()
         _kept[key] = make()
     return _kept[key]
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``; a longer text is a batch of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop

@@ -61,11 +61,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
-    code = bpe.round_trip(bpe.share_vocabulary(spark))
-    coded = docs.select("doc_id", "lang", "source", "text", code("text").alias("coded"))
-    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"),
-                        F.size("coded.ids").alias("n_tokens"),
-                        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    coded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), bpe.share_vocabulary(spark))
+    return coded.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

@@ -79,8 +79,7 @@ def test_sales_facts_do_not_depend_on_partitioning(spark, small_folder):
     from torquebay.plans.inputs import read_input
     sheet_df = read_input(spark, small_folder, "sales_sheet")
     staged = read_input(spark, small_folder, "sales_staged")
-    vehicles = read_input(spark, small_folder, "vehicle_dim")
-    a = sorted(tuple(r) for r in derived.sales_facts(sheet_df, staged, vehicles).collect())
-    b = sorted(tuple(r) for r in derived.sales_facts(sheet_df.repartition(7), staged.repartition(5, F.col("year")),
-                                                     vehicles.repartition(3)).collect())
+    a = sorted(tuple(r) for r in derived.sales_facts(sheet_df, staged).collect())
+    b = sorted(tuple(r) for r in derived.sales_facts(sheet_df.repartition(7),
+                                                     staged.repartition(5, F.col("year"))).collect())
     assert a == b

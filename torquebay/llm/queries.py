@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebay.llm import (bpe, chat, inner_product, language, lines, main_text, mixing, near_duplicates,
-                            permutation_index, toxicity)
+                            permutation_index, token_alignment, toxicity)
 from torquebay.plans.inputs import read_input
 
 
@@ -84,3 +84,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, read_input(spark, folder, "labels"), ~held_out)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligned tokens of two vocabularies in every text, and how common their links are."""
+    found = token_alignment.align_tokens(read_input(spark, folder, "documents"), token_alignment.share_tokenizers(spark))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

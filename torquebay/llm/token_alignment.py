@@ -19,7 +19,6 @@ only those come back to it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ import pyarrow as pa
 import regex
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from torquebay.llm.bpe import SPLIT_PATTERN, ByteBpe, vocabulary_path
 from torquebay.llm.workers import kept, small_batches
 from torquebay.session import materialize
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 PIECE = 256
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # the compiled split pattern overflows its stack on longer runs of white space
@@ -56,6 +56,9 @@ class TokenizerPair:
                             for i in range(self.pieces.get_piece_size()) for p in [self.pieces.id_to_piece(i)]]
         self.a_sizes = np.array([len(self.plain.strings.get(i, b"")) for i in range(self.plain.size)])
         self.b_sizes = np.array(list(map(len, self.piece_bytes)))
+        # ids as text, as they stand inside a group and at the end of their side of it
+        self.id_text = [str(i) + mark for size, marks in ((len(self.a_sizes), ",|"), (len(self.b_sizes), ",;"))
+                        for mark in marks for i in range(size)]
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a blank and the text by both; none if B does not keep every byte (A always does)."""
@@ -143,15 +146,15 @@ class Block:
     def per_document(self, group_values: np.ndarray) -> np.ndarray:
         return np.bincount(self.link_doc, group_values, len(self.a_counts)).astype(np.int64)
 
-    def described_groups(self) -> Iterator[str]:
+    def described_groups(self, pair: TokenizerPair) -> Iterator[str]:
         """Per document its groups as ``a1,a2|b1;a3|b2,b3``."""
-        a_text, b_text = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        a_opens = np.append(np.flatnonzero(np.diff(self.a_group, prepend=-1)), len(self.a)).tolist()
-        b_opens = np.append(np.flatnonzero(np.diff(self.b_group, prepend=-1)), len(self.b)).tolist()
-        told = [",".join(a_text[i:k]) + "|" + ",".join(b_text[j:m])
-                for i, k, j, m in zip(a_opens, a_opens[1:], b_opens, b_opens[1:])]
-        ends = np.cumsum(np.bincount(self.doc_of_group, minlength=len(self.a_counts))).tolist()
-        return (";".join(told[i:j]) for i, j in zip([0, *ends], ends))
+        last = lambda group: np.diff(group, append=-1) != 0
+        told = np.concatenate([self.a + len(pair.a_sizes) * last(self.a_group),
+                               self.b + len(pair.b_sizes) * last(self.b_group) + 2 * len(pair.a_sizes)])
+        order = np.argsort(np.concatenate([2 * self.a_group, 2 * self.b_group + 1]), kind="stable")
+        told = list(map(pair.id_text.__getitem__, told[order].tolist()))
+        ends = np.cumsum(self.a_counts + self.b_counts).tolist()
+        return ("".join(told[i:j])[:-1] for i, j in zip([0, *ends], ends))
 
 
 def share_tokenizers(spark: SparkSession, byte_vocabulary: str | None = None, piece_model: str | None = None) -> Broadcast:
@@ -171,12 +174,25 @@ def _listed(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(np.array([0, len(values)], np.int32), pa.array(values, kind))
 
 
+def id_kind(pair: TokenizerPair) -> np.dtype:
+    """The narrowest integers that hold all ids of both vocabularies."""
+    return np.min_scalar_type(max(len(pair.a_sizes), len(pair.b_sizes)))
+
+
+def packed(ids: np.ndarray, pair: TokenizerPair) -> bytes:
+    return zstandard.compress(ids.astype(id_kind(pair)).tobytes(), 1)
+
+
+def unpacked(ids: bytes, pair: TokenizerPair) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(ids), id_kind(pair)).astype(np.int32)
+
+
 def encoded_blocks(docs: DataFrame, tokenizers: Broadcast, doc_id: str, text: str, block_bytes: int) -> DataFrame:
     """One row per block of documents: ids of both vocabularies and the distinct pairs linked in it."""
     id_type = docs.schema[doc_id].dataType
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("at", T.IntegerType()),
-                           T.StructField("ids", T.ArrayType(id_type))]
-                          + [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("a", "b", "a_counts", "b_counts")]
+                           T.StructField("ids", T.ArrayType(id_type)), T.StructField("tokens", T.BinaryType())]
+                          + [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("a_counts", "b_counts")]
                           + [T.StructField("pairs", T.ArrayType(T.LongType())),
                              T.StructField("in_docs", T.ArrayType(T.IntegerType()))])
 
@@ -192,7 +208,8 @@ def encoded_blocks(docs: DataFrame, tokenizers: Broadcast, doc_id: str, text: st
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([at], pa.int32()),
                  pa.ListArray.from_arrays(np.array([0, len(ids)], np.int32), pa.concat_arrays([ids])),
-                 *(_listed(v, pa.int32()) for v in (a, b, a_counts, b_counts)),
+                 pa.array([packed(np.concatenate([a, b]), pair)], pa.binary()),
+                 *(_listed(v, pa.int32()) for v in (a_counts, b_counts)),
                  _listed(pairs, pa.int64()), _listed(in_docs, pa.int32())], names=schema.fieldNames())
 
     return docs.select(doc_id, text).mapInArrow(encode, schema)
@@ -221,7 +238,7 @@ def align_tokens(docs: DataFrame, tokenizers: Broadcast, doc_id: str = "doc_id",
     known = (found.select("part", "at", "pairs").join(judged, "pairs").groupBy("part", "at")
              .agg(F.sort_array(F.collect_list(F.struct("pairs", "n", "is_best"))).alias("known"))
              .select("part", "at", "known.n", "known.is_best"))
-    rows = blocks.drop("in_docs").join(known, ["part", "at"], "left")
+    rows = blocks.drop("pairs", "in_docs").join(known, ["part", "at"], "left")
     schema = T.StructType([T.StructField(doc_id, docs.schema[doc_id].dataType)]
                           + [T.StructField(n, T.LongType())
                              for n in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
@@ -232,15 +249,17 @@ def align_tokens(docs: DataFrame, tokenizers: Broadcast, doc_id: str = "doc_id",
         for batch in batches:
             for row in range(batch.num_rows):
                 values = lambda name: np.asarray(batch[name][row].values if batch[name][row].is_valid else [])
-                block = Block(pair, *map(values, ("a", "b", "a_counts", "b_counts")))
-                at = np.searchsorted(values("pairs"), block.link_pair)
+                a_counts, b_counts = values("a_counts"), values("b_counts")
+                tokens = unpacked(batch["tokens"][row].as_py(), pair)
+                block = Block(pair, *np.split(tokens, [a_counts.sum()]), a_counts, b_counts)
+                at = np.unique(block.link_pair, return_inverse=True)[1]  # ``known`` is in the order of the pairs
                 n, best = values("n").astype(np.int64), values("is_best").astype(bool)
                 times = block.link_times
                 yield pa.RecordBatch.from_arrays(
                     [batch["ids"][row].values, pa.array(block.a_counts, pa.int64()), pa.array(block.b_counts, pa.int64()),
                      pa.array(np.bincount(block.doc_of_group, minlength=len(block.a_counts)), pa.int64()),
                      pa.array(block.per_document(times)), pa.array(block.per_document(times * best[at])),
-                     pa.array(block.per_document(times * n[at])), pa.array(block.described_groups(), pa.string())],
+                     pa.array(block.per_document(times * n[at])), pa.array(block.described_groups(pair), pa.string())],
                     names=schema.fieldNames())
 
     return rows.mapInArrow(describe, schema)

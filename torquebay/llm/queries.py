@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebay.llm import (bpe, chat, inner_product, language, lines, main_text, mixing, near_duplicates,
-                            permutation_index, token_alignment, toxicity)
+                            permutation_index, spelling, token_alignment, toxicity)
 from torquebay.plans.inputs import read_input
 
 
@@ -91,3 +91,8 @@ def token_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = token_alignment.align_tokens(read_input(spark, folder, "documents"), token_alignment.share_tokenizers(spark))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all texts with the more frequent words that they are one letter away from."""
+    return spelling.group_spellings(spelling.count_words(read_input(spark, folder, "documents")))

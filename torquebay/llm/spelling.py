@@ -21,7 +21,6 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +31,11 @@ from torquebay.session import materialize
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 GROUPS = 12
 NODE_WORDS = 20_000
+LEAF_WORDS = 32
 COUNTED_WORDS = 200_000
 PAIRS_AT_ONCE = 200_000
+LETTERS_AT_ONCE = 1 << 20
+NEAR_WORDS = pa.schema({"word": pa.string(), "n_near": pa.int64(), "form": pa.string(), "form_n": pa.int64()})
 MIN_LENGTH = 5
 MIN_COUNT = 3
 CUT_EVERY = 97
@@ -107,80 +109,114 @@ def nodes_within_budget(counts: Column, levels: int) -> Column:
 
 
 class CountTrie:
-    """A trie over the letter-group counts of words, as ranges of their sorted rows."""
+    """A trie over the letter-group counts of words, as ranges of their sorted rows.
+
+    A range of up to ``LEAF_WORDS`` words is a leaf, whose counts are compared at once.
+    """
 
     def __init__(self, counts: np.ndarray) -> None:
         self.order = np.lexsort(counts.T[::-1])
-        self.counts = counts[self.order]
+        self.counts = counts[self.order].astype(np.int32)
 
     def search(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of (looked-up word, stored word) whose counts differ by at most one surplus and one deficit."""
-        everyone = np.arange(len(wanted))
-        fresh = np.zeros(len(wanted), bool)
-        stack = [(0, 0, len(self.counts), everyone, fresh, fresh)]
+        wanted = wanted.astype(np.int32)
+        fresh = np.zeros(len(wanted), np.int32)
+        stack = [(0, 0, len(self.counts), np.arange(len(wanted)), fresh, fresh)]
         while stack:
             level, start, stop, who, surplus, deficit = stack.pop()
-            if level == self.counts.shape[1]:
-                yield np.repeat(who, stop - start), np.tile(self.order[start:stop], len(who))
+            if stop - start <= LEAF_WORDS or level == self.counts.shape[1]:
+                yield self.leaf(level, start, stop, who, surplus, deficit, wanted)
                 continue
             column = self.counts[start:stop, level]
-            edges = [0, *(np.flatnonzero(np.diff(column)) + 1).tolist(), len(column)]
-            for first, last in zip(edges, edges[1:]):
-                off = column[first] - wanted[who, level]
-                open_ = (off == 0) | ((off == 1) & ~surplus) | ((off == -1) & ~deficit)
-                if open_.any():
-                    off = off[open_]
-                    stack.append((level + 1, start + first, start + last, who[open_],
-                                  surplus[open_] | (off == 1), deficit[open_] | (off == -1)))
-
-
-def one_letter_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether words of two equally long arrays differ by exactly one inserted, deleted or replaced letter."""
-    sizes = np.char.str_len(left), np.char.str_len(right)
-    longest, shortest = np.maximum(*sizes), np.minimum(*sizes)
-    width = int(longest.max(initial=1))
-    letters = [np.ascontiguousarray(side.astype(f"U{width}")).view(np.uint32).reshape(len(side), width)
-               for side in (left, right)]
-    same_start = (np.append(letters[0] != letters[1], np.ones((len(left), 1), bool), axis=1)).argmax(axis=1)
-    from_end = [np.take_along_axis(side, np.maximum(size[:, None] - 1 - np.arange(width), 0), axis=1)
-                for side, size in zip(letters, sizes)]
-    same_end = (np.append(from_end[0] != from_end[1], np.ones((len(left), 1), bool), axis=1)).argmax(axis=1)
-    return (left != right) & (longest - shortest <= 1) & (np.minimum(same_start, shortest) + np.minimum(same_end, shortest) >= longest - 1)
-
-
-def near_words(stored: pd.DataFrame, looked_up: pd.DataFrame) -> pd.DataFrame:
+            edges = [0, *(np.flatnonzero(column[1:] != column[:-1]) + 1).tolist(), len(column)]
+            off = column[edges[:-1], None] - wanted[who, level]
+            more, fewer = surplus + np.maximum(off, 0), deficit - np.minimum(off, 0)
+            open_ = (more <= 1) & (fewer <= 1)
+            for child, first, last in zip(range(len(off)), edges, edges[1:]):
+                if len(kept := np.flatnonzero(open_[child])):
+                    stack.append((level + 1, start + first, start + last, who[kept], more[child, kept], fewer[child, kept]))
+
+    def leaf(self, level: int, start: int, stop: int, who: np.ndarray, surplus: np.ndarray, deficit: np.ndarray,
+             wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of a leaf that the remaining budgets reach."""
+        more, fewer = (np.repeat(spent[:, None], stop - start, axis=1) for spent in (surplus, deficit))
+        for column in range(level, self.counts.shape[1]):
+            off = self.counts[start:stop, column] - wanted[who, column][:, None]
+            more += np.maximum(off, 0)
+            fewer -= np.minimum(off, 0)
+        near = np.nonzero((more <= 1) & (fewer <= 1))
+        return who[near[0]], self.order[start + near[1]]
+
+
+class Letters:
+    """The letters of many words one after another, so that one very long word does not widen all others."""
+
+    def __init__(self, words: list[str]) -> None:
+        self.codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        self.sizes = np.array(list(map(len, words)))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # which letters occur, by their remainder
+        self.present = np.bitwise_or.reduceat(np.uint64(1) << (self.codes % 64).astype(np.uint64), self.starts)
+
+    def shared(self, who: np.ndarray, other: Letters, which: np.ndarray, from_end: bool) -> np.ndarray:
+        """How many letters the words of each pair share from their start or end."""
+        shortest = np.minimum(self.sizes[who], other.sizes[which])
+        at = np.arange(shortest.max(initial=0))
+        sides = []
+        for letters, words in ((self, who), (other, which)):
+            first = letters.starts[words][:, None]
+            places = first + letters.sizes[words][:, None] - 1 - at if from_end else first + at
+            sides.append(letters.codes[np.clip(places, 0, len(letters.codes) - 1)])
+        differs = (sides[0] != sides[1]) | (at >= shortest[:, None])
+        return np.where(differs.any(axis=1), differs.argmax(axis=1), shortest)
+
+
+def one_letter_apart(left: Letters, who: np.ndarray, right: Letters, which: np.ndarray) -> np.ndarray:
+    """Whether the words of each pair differ by exactly one inserted, deleted or replaced letter."""
+    longest, shortest = np.maximum(left.sizes[who], right.sizes[which]), np.minimum(left.sizes[who], right.sizes[which])
+    start = left.shared(who, right, which, from_end=False)
+    end = left.shared(who, right, which, from_end=True)
+    differ = (start < shortest) | (longest > shortest)
+    return differ & (longest - shortest <= 1) & (start + end >= longest - 1)
+
+
+def near_pairs(left: Letters, right: Letters, found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs among ``found`` that are one letter apart."""
+    who, which = (np.concatenate(side) for side in zip(*found))
+    likely = np.bitwise_count(left.present[who] ^ right.present[which]) <= 2
+    who, which = who[likely], which[likely]
+    scale = np.ceil(np.log2(left.sizes[who] + 1)).astype(int)
+    for power in np.unique(scale):  # words of similar length together
+        same = np.flatnonzero(scale == power)
+        for part in np.array_split(same, (len(same) << power) // LETTERS_AT_ONCE + 1):
+            near = part[one_letter_apart(left, who[part], right, which[part])]
+            yield who[near], which[near]
+
+
+def near_words(stored: pa.Table, looked_up: pa.Table) -> pa.Table:
     """Per looked-up word with near words in this node: their number, and the most frequent of them."""
-    nothing = pd.DataFrame({"word": [], "n_near": [], "form": [], "form_n": []})
-    if stored.empty or looked_up.empty:
-        return nothing
-    words, others = looked_up["word"].to_numpy(str), stored["word"].to_numpy(str)
+    if not len(stored) or not len(looked_up):
+        return NEAR_WORDS.empty_table()
+    words, others = (side["word"].to_pylist() for side in (looked_up, stored))
+    left, right = Letters(words), Letters(others)
+    counts = lambda side: side["counts"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
     kept, waiting, size = [], [], 0
-
-    def compare() -> None:
-        who, which = (np.concatenate(side) for side in zip(*waiting))
-        # words of similar length together, so one very long word does not widen all rows
-        order = np.argsort(np.char.str_len(words)[who], kind="stable")
-        for part in np.array_split(order, max(1, len(order) // 20_000)):
-            near = part[one_letter_apart(words[who[part]], others[which[part]])]
-            kept.append((who[near], which[near]))
-        waiting.clear()
-
-    for pairs in CountTrie(np.stack(stored["counts"].to_numpy())).search(np.stack(looked_up["counts"].to_numpy())):
+    for pairs in CountTrie(counts(stored)).search(counts(looked_up)):
         waiting.append(pairs)
         size += len(pairs[0])
         if size > PAIRS_AT_ONCE:
-            compare()
-            size = 0
-    if waiting:
-        compare()
-    if not kept:
-        return nothing
-    who, which = (np.concatenate(side) for side in zip(*kept))
-    n = stored["n"].to_numpy()
-    order = np.lexsort((others[which], -n[which], who))
+            kept.extend(near_pairs(left, right, waiting))
+            waiting, size = [], 0
+    if size:
+        kept.extend(near_pairs(left, right, waiting))
+    who, which = (np.concatenate(side) for side in zip(*kept)) if kept else (np.zeros(0, int),) * 2
+    n, words, others = np.array(stored["n"]), np.array(words, object), np.array(others, object)
+    place = np.argsort(np.argsort(others))
+    order = np.lexsort((place[which], -n[which], who))
     who, which = who[order], which[order]
     found, first, times = np.unique(who, return_index=True, return_counts=True)
-    return pd.DataFrame({"word": words[found], "n_near": times, "form": others[which[first]], "form_n": n[which[first]]})
+    return pa.table([words[found], times, others[which[first]], n[which[first]]], NEAR_WORDS)
 
 
 def with_roots(words: DataFrame) -> DataFrame:
@@ -215,7 +251,7 @@ def group_spellings(words: DataFrame) -> DataFrame:
     stored = words.withColumn("node", F.slice("counts", 1, levels))
     looked_up = words.withColumn("node", F.explode(nodes_within_budget(F.col("counts"), levels)))
     found = (stored.groupBy("node").cogroup(looked_up.groupBy("node"))
-             .applyInPandas(near_words, "word string, n_near long, form string, form_n long"))
+             .applyInArrow(near_words, "word string, n_near long, form string, form_n long"))
     near = found.groupBy("word").agg(F.sum("n_near").alias("n_near"),
                                      F.min(F.struct((-F.col("form_n")).alias("order"), "form")).alias("best"))
     form_n = -F.col("best.order")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebay.llm import (bpe, chat, inner_product, language, lines, main_text, mixing, near_duplicates,
-                            permutation_index, spelling, token_alignment, toxicity)
+                            permutation_index, repeated_passages, spelling, token_alignment, toxicity)
 from torquebay.plans.inputs import read_input
 
 
@@ -96,3 +96,11 @@ def token_groups(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Words of all texts with the more frequent words that they are one letter away from."""
     return spelling.group_spellings(spelling.count_words(read_input(spark, folder, "documents")))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without its passages that occur elsewhere too."""
+    cut = repeated_passages.drop_repeated_passages(read_input(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["b"] - span["a"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -95,7 +95,7 @@ def test_wide_csv_keeps_every_field(spark, tmp_path):
 def test_macro_gate_needs_a_date(spark):
     schema = "observations array<struct<date:string,value:string,note:string>>"
     failed = lambda rows: {r["rule"] for r in quality.validate_macro_raw(
-        spark.createDataFrame(rows, schema), strict=False).collect() if not r["passed"]}
+        spark.createDataFrame(rows, schema)).collect() if not r["passed"]}
     assert failed([([("2026-01-01", None, None)],)]) == set()
     assert failed([([(None, "1", None)],)]) == {"fields_present"}
 

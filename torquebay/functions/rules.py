@@ -35,6 +35,20 @@ def trim_unicode(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+def fold_case(col: Column) -> Column:
+    """The text in the form in which letters that differ only in case are equal (``STRASSE`` and ``straße``).
+
+    A dotless i has no such partner, although it shares its capital with the dotted one.
+    """
+    parts = F.transform(F.split(col, "ı"), lambda part: F.upper(F.replace(part, F.lit("ẞ"), F.lit("ss"))))
+    return F.when(col.isNotNull(), F.array_join(parts, "ı"))
+
+
+def single_spaced(col: Column) -> Column:
+    """The text without outer white space, each inner run of it as one blank."""
+    return F.regexp_replace(trim_unicode(col), r"(?U)[\s\x{1C}-\x{1F}]+", " ")
+
+
 def plain_number(col: Column) -> Column:
     """The text as a double when, trimmed, it is a plain decimal; null otherwise.
 
@@ -51,6 +65,12 @@ def strict_iso_date(col: Column) -> Column:
     return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(col, "yyyy-MM-dd"))
 
 
+def reported_date(col: Column) -> Column:
+    """The text as a date when it is a real day written ``yyyy-MM-dd`` or ``dd/MM/yyyy``."""
+    other = F.when(col.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(col, "dd/MM/yyyy"))
+    return F.coalesce(strict_iso_date(col), other)
+
+
 def month_label_date(label: Column) -> Column:
     """First day of the month a sheet header such as ``janv-17`` or ``Dec-25`` names.
 

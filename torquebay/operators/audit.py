@@ -23,8 +23,10 @@ def series_ingest_log(snapshots: DataFrame) -> DataFrame:
     """One row per fetched series file: record count, min/max date text, status.
 
     ``record_count`` counts every element (invalid ones too); dates compare as
-    text, ignoring null and empty ones.  An empty or null list is NO_NEW_DATA.
+    text, ignoring null and empty ones.  An empty or null list is NO_NEW_DATA, and
+    a row with an ``error`` (if there is such a column) is FAILED.
     """
+    failed = F.col("error").isNotNull() if "error" in snapshots.columns else F.lit(False)
     obs = F.coalesce(F.col("observations"), F.array())
     dates = F.filter(F.transform(obs, lambda o: o["date"]), lambda d: d.isNotNull() & (d != ""))
     return snapshots.select(
@@ -33,7 +35,7 @@ def series_ingest_log(snapshots: DataFrame) -> DataFrame:
         F.size(obs).cast("long").alias("record_count"),
         F.array_min(dates).alias("min_date"),
         F.array_max(dates).alias("max_date"),
-        F.when(F.size(obs) == 0, F.lit("NO_NEW_DATA")).otherwise(F.lit("SUCCESS")).alias("status"),
+        F.when(failed, F.lit("FAILED")).when(F.size(obs) == 0, F.lit("NO_NEW_DATA")).otherwise(F.lit("SUCCESS")).alias("status"),
     )
 
 

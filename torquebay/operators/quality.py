@@ -99,27 +99,18 @@ def validate_sales_raw(latest: DataFrame) -> DataFrame:
     return rule_report(one, ["file_exists", "has_rows", "make_column", "model_column"])
 
 
-def validate_macro_raw(snapshots: DataFrame, strict: bool = True) -> DataFrame:
+def validate_macro_raw(snapshots: DataFrame) -> DataFrame:
     """files_exist, fields_present (per non-empty file), rows_present.
 
-    Some element needs a non-null date; ``strict`` also asks for a non-null
-    value.  The check of a daily run is not strict: a file whose only
-    observation is still unpublished (value null) is valid input, and cleaning
-    drops that observation.
+    Some element of a file needs a non-null date.  Its value may still be
+    missing: a file whose only observation is unpublished is valid input, and
+    cleaning drops that observation.
     """
     obs = F.coalesce(F.col("observations"), F.array())
-
-    def has(field):
-        return F.exists(obs, lambda o: o[field].isNotNull() if strict or field == "date" else o.isNotNull())
-
-    per_file = snapshots.select(
-        F.size(obs).alias("n"),
-        has("date").alias("has_date"),
-        has("value").alias("has_value"),
-    )
+    per_file = snapshots.select(F.size(obs).alias("n"), F.exists(obs, lambda o: o["date"].isNotNull()).alias("has_date"))
     one = per_file.agg(
         F.count(F.lit(1)).alias("files"),
-        F.count_if((F.col("n") > 0) & ~(F.col("has_date") & F.col("has_value"))).alias("fields_present"),
+        F.count_if((F.col("n") > 0) & ~F.col("has_date")).alias("fields_present"),
         F.sum("n").alias("elements"),
     ).select(_flag(F.col("files") == 0).alias("files_exist"), "fields_present",
              _flag(F.coalesce(F.col("elements"), F.lit(0)) == 0).alias("rows_present"))

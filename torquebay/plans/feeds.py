@@ -26,6 +26,7 @@ from torquebay.plans.warehouse import Star
 from torquebay.session import prepare_session
 from torquebay.sinks.parquet import write_partitions
 from torquebay.sinks.tables import ParquetTable, table
+from torquebay.sources import recall_json as rj
 from torquebay.sources.series import scan_observations
 from torquebay.sources.sheet import latest_file_path
 
@@ -155,7 +156,7 @@ MACRO_CLEANED_PARTITIONS = ("series_id", "year")
 
 
 def macro_transform(run: Run, snapshots: DataFrame, partitions=MACRO_CLEANED_PARTITIONS) -> DataFrame:
-    quality.enforce(quality.validate_macro_raw(snapshots, strict=False), "validate_macro_raw")
+    quality.enforce(quality.validate_macro_raw(snapshots), "validate_macro_raw")
     run.step("macro.validate")
     cleaned = cleaning.clean_observations(scan_observations(snapshots), keep_position=True)
     quality.check_required_columns(cleaned, MACRO_REQUIRED)
@@ -205,9 +206,25 @@ RECALL_STAGE_KEY = ["year", "vehicle_make", "vehicle_model", "recall_id"]
 RECALL_IDENTITY = ["fields", "year", "ingestion_date"]
 
 
-def recall_transform(run: Run, files: DataFrame, numeric_exclude: list[str] | None = None) -> DataFrame:
-    """Recall files -> cleaned records (kept once over all files), written by year and ingestion date."""
-    quality.enforce(quality.validate_recalls_raw(files), "validate_recalls_raw")
+def skipped_recall_files(files: DataFrame) -> DataFrame:
+    """Recall files that do not hold exactly one document, with the reason (``file_path, reason, file_size_bytes``)."""
+    parsed = rj.parse_documents(files.where(~rj.is_sidecar(F.col("file_path"))))
+    return parsed.where(F.col("skip_reason").isNotNull()).select(
+        "file_path", F.col("skip_reason").alias("reason"), F.octet_length("content").cast("long").alias("file_size_bytes"))
+
+
+def recall_transform(run: Run, files: DataFrame, numeric_exclude: list[str] | None = None,
+                     skip_unreadable: bool = False) -> DataFrame:
+    """Recall files -> cleaned records (kept once over all files), written by year and ingestion date.
+
+    An unreadable file stops the run, or with ``skip_unreadable`` is listed in the
+    run's audit folder while the other files load.
+    """
+    report = quality.validate_recalls_raw(files)
+    if skip_unreadable:
+        report = report.where(F.col("rule") != "all_parse")
+        skipped_recall_files(files).write.mode("overwrite").parquet(run.path("audit", "skipped_recall_files"))
+    quality.enforce(report, "validate_recalls_raw")
     run.step("recalls.validate")
     records = cleaning.clean_recall_records(files, run.run_date, exclude=numeric_exclude)
     cleaned = checkpointed(cleaning.dedup_records(records))
@@ -241,7 +258,7 @@ def load_recall_star(run: Run, star: Star, staging: ParquetTable) -> None:
 
 def recall_feed(run: Run, files: DataFrame, star: Star) -> Star:
     """Daily recall job: landed JSON files -> cleaned records -> staging -> vehicles and recall facts."""
-    cleaned = recall_transform(run, files)
+    cleaned = recall_transform(run, files, skip_unreadable=True)
     quality.enforce(quality.quality_recalls(cleaned, RECALL_IDENTITY), "quality_recalls")
     run.step("recalls.quality")
     staging = run.table("stg_nhtsa")

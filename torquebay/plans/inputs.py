@@ -13,6 +13,7 @@ STAGED_SALES = "sales_staged"
 VEHICLES = "vehicle_dim"
 SNAPSHOTS = "series_snapshots"
 RECALL_FILES = "recall_files"
+REQUESTS = "series_fetch_requests"
 
 
 def table_path(folder: str, name: str) -> str:

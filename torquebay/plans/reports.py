@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from torquebay.functions.rules import strict_iso_date, trim_unicode
+from torquebay.functions.rules import fold_case, strict_iso_date, trim_unicode
 from torquebay.operators import cleaning
 from torquebay.operators.components import connected_components
 from torquebay.plans import derived
@@ -222,7 +222,7 @@ def unmatched_vehicles(records: DataFrame, known: DataFrame) -> DataFrame:
     unmatched = pairs.join(exact, ["make", "model"], "left_anti")
 
     def loose(c):
-        return F.upper(trim_unicode(F.col(c)))
+        return fold_case(trim_unicode(F.col(c)))
     loose_known = known.select(loose("make").alias("__lm"), loose("model").alias("__lo")).distinct() \
         .withColumn("loose_match", F.lit(True))
     out = unmatched.join(loose_known, (loose("make") == F.col("__lm")) & (loose("model") == F.col("__lo")), "left")

@@ -14,7 +14,7 @@ from torquebay.functions.rules import plain_number, strict_iso_date, trim_unicod
 from torquebay.operators import audit, cleaning, quality
 from torquebay.operators.incremental import keys_in_partitions
 from torquebay.operators.keys import assign_ids
-from torquebay.plans import derived
+from torquebay.plans import derived, feeds, jobs
 from torquebay.plans.inputs import RECALL_FILES, SHEET, SNAPSHOTS, STAGED_SALES, VEHICLES, read_input
 from torquebay.sources import recall_json as rj
 from torquebay.sources.paths import partition_values
@@ -39,9 +39,7 @@ def scan_json_tolerant(spark: SparkSession, folder: str) -> DataFrame:
 
 def skipped_recall_files(spark: SparkSession, folder: str) -> DataFrame:
     """Recall files the load skips because they do not hold exactly one document, with the reason."""
-    parsed = rj.parse_documents(read_input(spark, folder, RECALL_FILES).where(~rj.is_sidecar(F.col("file_path"))))
-    return parsed.where(F.col("skip_reason").isNotNull()).select(
-        "file_path", F.col("skip_reason").alias("reason"), F.octet_length("content").cast("long").alias("file_size_bytes"))
+    return feeds.skipped_recall_files(read_input(spark, folder, RECALL_FILES))
 
 
 def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +138,8 @@ def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Input field names of the three feeds with their normalised warehouse names.
 
     Sales: the sheet's Make and Model headers and the unpivoted fields; macro:
-    the observation fields; recalls: every distinct flattened field name.  A
-    collision inside one sheet header or one recall record fails the job.
+    the observation fields; recalls: every distinct flattened field name.  Two
+    names of one file that end equal fail the job; across files they may.
     """
     sheet = read_input(spark, folder, SHEET)
     headers = [r[0] for r in sheet.where(F.col("is_header")).select(F.col("c001")).distinct().collect()]
@@ -150,11 +148,10 @@ def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
                                       "sales")
     macro = cleaning.normalized_names(["date", "value"], "macro")
     fields = rj.flatten_fields(read_input(spark, folder, RECALL_FILES))
-    # collisions are checked per record, where two names would become one column
     lowered = F.lower(trim_unicode(F.col("field")))
-    clash = fields.groupBy("file_path", "record_pos", lowered.alias("n")).agg(F.count_distinct("field").alias("k"))
-    if clash.where(F.col("k") > 1).limit(1).count():
-        raise ValueError("recall field names collide after lower-casing inside one record")
+    clash = fields.groupBy("file_path", lowered.alias("n")).agg(F.count_distinct("field").alias("k"))
+    if not clash.where(F.col("k") > 1).isEmpty():
+        raise ValueError("recall field names of one file collide after lower-casing")
     recall_names = fields.select("field").distinct()
     local = spark.createDataFrame([("sales", a, b) for a, b in sales] + [("macro", a, b) for a, b in macro],
                                   "source string, input_name string, output_name string")
@@ -200,7 +197,7 @@ def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_macro_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.validate_macro_raw(read_input(spark, folder, SNAPSHOTS), strict=True)
+    return quality.validate_macro_raw(read_input(spark, folder, SNAPSHOTS))
 
 
 def validate_recalls_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +232,10 @@ def quality_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_series_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.series_ingest_log(read_input(spark, folder, SNAPSHOTS))
+    """The ingest log after one row per landed file was appended to it."""
+    log = jobs.new_run(spark, "series-log").path("audit", "series_ingest")
+    audit.series_ingest_log(read_input(spark, folder, SNAPSHOTS)).write.mode("append").parquet(log)
+    return spark.read.parquet(log)
 
 
 def audit_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,12 +248,17 @@ def audit_last_ingestion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_partition_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the sales and macro staging loads insert, per partition, plus a total per table."""
+    """Rows the sales and macro staging loads insert, per partition, plus a total per table.
+
+    The rows are appended to the load log with the run's time.
+    """
+    run = jobs.new_run(spark, "load-log")
     staged = read_input(spark, folder, STAGED_SALES)
     sales_new = derived.new_sales_rows(derived.sales_batch(read_input(spark, folder, SHEET)), staged)
     macro_new = derived.macro_staging(read_input(spark, folder, SNAPSHOTS))
-    return (audit.partition_load_counts(sales_new, "stg_sales", ["year", "month"])
-            .unionByName(audit.partition_load_counts(macro_new, "stg_fred", ["series_id", "year", "month"])))
+    run.log_partition_load(audit.partition_load_counts(sales_new, "stg_sales", ["year", "month"])
+                           .unionByName(audit.partition_load_counts(macro_new, "stg_fred", ["series_id", "year", "month"])))
+    return spark.read.parquet(run.path("audit", "partition_load")).drop("timestamp")
 
 
 def run_partition_parts(spark: SparkSession, folder: str) -> DataFrame:

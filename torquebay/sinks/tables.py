@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,10 +88,16 @@ TABLE_LAYOUT = {
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project to a fixed schema, casting each column; extra columns are dropped.
 
-    Casts run in ANSI mode, so a value that does not fit (an INT overflow)
-    fails the write instead of being truncated.
+    Fractions are rounded half to even for a whole-number column.  Casts run in
+    ANSI mode, so a value that does not fit (an INT overflow) fails the write.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    def cast(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.IntegralType) and isinstance(df.schema[field.name].dataType, T.FractionalType):
+            value = F.bround(value, 0)
+        return value.cast(field.dataType).alias(field.name)
+
+    return df.select(*map(cast, schema.fields))
 
 
 @dataclass

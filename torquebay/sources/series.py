@@ -33,16 +33,16 @@ def scan_observations(snapshots: DataFrame) -> DataFrame:
              "obs.date", "obs.value", "obs.note")
 
 
-def read_series_json(spark: SparkSession, root: str) -> DataFrame:
+def read_series_json(spark: SparkSession, root: str, name: str = "*.json") -> DataFrame:
     """Read landed ``series_id=<ID>/<YYYY-MM-DD>.json`` files into snapshot rows.
 
     Each file is one JSON document; the fixed schema reads only the
     observation fields.  Partition discovery gives ``series_id``; the file
     name gives ``snapshot_date`` and the file time ``fetched_at``.
     """
-    docs = (spark.read.schema(DOCUMENT.add("series_id", T.StringType()))
+    docs = (spark.read.schema(T.StructType([*DOCUMENT, T.StructField("series_id", T.StringType())]))
             .option("multiLine", "true").option("basePath", root)
-            .json(root.rstrip("/") + "/series_id=*/*.json"))
+            .json(root.rstrip("/") + "/series_id=*/" + name))
     return docs.select(
         F.col("_metadata.file_path").alias("file_path"),
         "series_id",

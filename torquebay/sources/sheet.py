@@ -9,12 +9,18 @@ into long (label, cell) rows.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAKE_COL, MODEL_COL, LOGO_COL = "c001", "c002", "c003"
+RECORDS_AT_ONCE = 10_000
 
 
 def field_columns(sheet: DataFrame) -> list[str]:
@@ -97,25 +103,44 @@ def filled_cells(sheet: DataFrame) -> Column:
     return total.cast("int")
 
 
-def read_sheet_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read landed sheet CSV files into table form (``file_path, is_header, c001...``).
+def read_csv_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all CSV files below ``root``: ``file_path, record_no`` (0 is the header) and ``cells``.
 
-    Each file is read whole (sheets are small documents), split into lines, and
-    every line is parsed with the CSV rules (``""`` escapes a quote); the first
-    line of a file is its header.  The table is as wide as the widest header.
+    A record ends at a line break outside quotes, so cells keep their commas,
+    quotes, backslashes and line breaks.  Every file has the width of its own
+    header: missing cells are null, and a record that is wider fails, as its cells
+    could not be named.  Empty cells are null and blank lines are skipped.  A
+    folder without a CSV file is an error.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-             .text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    lines = files.select("file_path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("line_no", "line"))
-    lines = lines.where(~((F.col("line") == "") & (F.col("line_no") > 0)))
-    commas = F.split(F.col("line"), r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    width = lines.where("line_no = 0").agg(F.max(F.size(commas))).first()[0] or 1
-    schema = ", ".join(f"c{i:03d} STRING" for i in range(1, width + 1))
-    parsed = lines.select(
-        "file_path",
-        (F.col("line_no") == 0).alias("is_header"),
-        F.from_csv(F.col("line"), schema, {"escape": '"', "ignoreLeadingWhiteSpace": "false",
-                                           "ignoreTrailingWhiteSpace": "false"}).alias("r"),
-    )
-    return parsed.select("file_path", "is_header", "r.*")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(root).select("path", "content"))
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no CSV file below {root}")
+
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                lines = io.TextIOWrapper(pa.BufferReader(content.as_buffer()), encoding="utf-8", newline="")
+                filled = (cells for cells in csv.reader(lines) if cells)
+                header = next(filled, [])
+                numbered = enumerate(chain([header], filled))
+                while part := list(islice(numbered, RECORDS_AT_ONCE)):
+                    for at, cells in part:
+                        if len(cells) > len(header):
+                            raise ValueError(f"{path}: record {at} has {len(cells)} cells, its header {len(header)}")
+                        cells += [""] * (len(header) - len(cells))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path] * len(part), pa.string()), pa.array([at for at, _ in part], pa.int64()),
+                         pa.array([[cell or None for cell in cells] for _, cells in part], pa.list_(pa.string()))],
+                        names=["file_path", "record_no", "cells"])
+
+    return files.mapInArrow(records, "file_path string, record_no long, cells array<string>")
+
+
+def read_sheet_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Read landed sheet CSV files into table form (``file_path, is_header, c001...``), as wide as the widest header."""
+    records = read_csv_records(spark, root)
+    width = records.where("record_no = 0").agg(F.max(F.size("cells"))).first()[0] or 1
+    return records.select("file_path", (F.col("record_no") == 0).alias("is_header"),
+                          *[F.get("cells", F.lit(i)).alias(f"c{i + 1:03d}") for i in range(width)])

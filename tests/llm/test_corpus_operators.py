@@ -83,6 +83,28 @@ def test_neighbours_recall(spark):
     assert permutation_index.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [500, 2000, 8000])
+def test_index_recall_at_several_sizes(size):
+    """At least 100 queries among random vectors of 32 dimensions."""
+    import pandas as pd
+    rows = np.random.default_rng(size).normal(size=(size, 32))
+    table = pd.DataFrame({"vec_id": np.arange(size), "vector": list(rows)})
+    queries = table[:: size // 100]
+    got = permutation_index.search_index(table, queries, rows[:permutation_index.PIVOTS], 10, permutation_index.RERANKED_SHARE)
+    found = 0
+    for query in queries["vec_id"]:
+        far = ((rows - rows[query]) ** 2).sum(axis=1)
+        found += len(set(np.argsort(far)[1:11]) & set(got.loc[got["query_id"] == query, "vec_id"]))
+    assert found >= 9.5 * len(queries)
+
+
+def test_repeated_rows_fill_one_rank(spark):
+    rows = vectors(60)[:60]
+    once = permutation_index.nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0)
+    thrice = permutation_index.nearest_neighbours(spark.createDataFrame(rows * 3, VECTORS), F.col("vec_id") % 20 == 0)
+    assert sorted(once.collect()) == sorted(thrice.collect())
+
+
 def test_neighbours_recall_with_many_copies(spark):
     """A third of the vectors are equal, more than are compared exactly."""
     rows = vectors(3000)[:3000]

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from torquebay.llm.vectors import (BLOCK_QUERIES, SHARD_ROWS, best, dealt, matrix, results, search_shards,
                                    usable_vectors)
 
-PIVOTS = 128
-NEAREST_PIVOTS = 48
-RERANKED_SHARE = 0.2
+PIVOTS = 256
+NEAREST_PIVOTS = 64
+RERANKED_SHARE = 0.3
 
 
 def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
@@ -86,14 +86,17 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, vec_id:
     """The ``k`` nearest rows found, by Euclidean distance, for every row where ``is_query`` holds.
 
     ``share`` of each shard's vectors is compared exactly; a higher share
-    raises recall and cost.  Returns ``query_id, rank, vec_id, score``; ties go
+    raises recall and cost, and 1 makes the search exact.  Returns ``query_id, rank, vec_id, score``; ties go
     to the smaller id and a row never matches its own id.
 
     Defined results: vectors that are null, empty, all zero or hold a null or
     non-finite component take no part; vectors are compared with those of as
-    many components, exactly if no pivot has as many.
+    many components, exactly if no pivot has as many.  Rows with equal id and vector
+    count once; other rows that share an id all take part.  An empty table gives an
+    empty result.
     """
-    usable = lambda t: usable_vectors(t, vec_id, vector).where(F.exists("vector", lambda x: x != 0))
+    usable = lambda t: (usable_vectors(t, vec_id, vector).where(F.exists("vector", lambda x: x != 0))
+                        .dropDuplicates(["vec_id", "vector"]))
     rows = dealt(usable(table), SHARD_ROWS, "shard")
     queries = dealt(usable(table.where(is_query)), BLOCK_QUERIES, "block")
     sample = usable(table).orderBy(F.xxhash64(F.lit("pivot"), "vec_id"), "vec_id").limit(PIVOTS).collect()

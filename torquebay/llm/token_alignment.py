@@ -180,7 +180,7 @@ def id_kind(pair: TokenizerPair) -> np.dtype:
 
 
 def packed(ids: np.ndarray, pair: TokenizerPair) -> bytes:
-    return zstandard.compress(ids.astype(id_kind(pair)).tobytes(), 1)
+    return zstandard.compress(ids.astype(id_kind(pair)).tobytes(), 6)
 
 
 def unpacked(ids: bytes, pair: TokenizerPair) -> np.ndarray:

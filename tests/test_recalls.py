@@ -5,9 +5,11 @@ All documents below are made up for the tests.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from torquebay.operators import cleaning, quality
+from torquebay.plans import feeds
 from torquebay.sources import recall_json as rj
 
 TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -81,3 +83,13 @@ def test_colliding_names_fail(spark):
         assert "collide" in str(err)
     else:
         raise AssertionError("colliding field names must fail")
+
+
+def test_unreadable_files_are_listed_and_skipped(spark, tmp_path):
+    run = feeds.Run(spark, str(tmp_path), TS)
+    loaded = feeds.recall_transform(run, files(spark), skip_unreadable=True)
+    assert loaded.count() == 4
+    skipped = {r["file_path"][-6:]: r["reason"] for r in spark.read.parquet(run.path("audit", "skipped_recall_files")).collect()}
+    assert skipped == {"e.json": "several_documents", "f.json": "invalid", "g.json": "empty"}
+    with pytest.raises(quality.GateFailed):
+        feeds.recall_transform(run, files(spark))

@@ -176,14 +176,15 @@ def _cleaned_entries(entries: Column, numeric_parts=None, exclude=None) -> Colum
 
 
 def clean_recall_records(files: DataFrame, run_date, numeric_parts=None, exclude=None,
-                         depth: int | None = None) -> DataFrame:
+                         depth: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """Cleaned recall records, one row per record of every readable file (no de-duplication).
 
     Output: file_path, record_pos, fields (sorted array of (name, text) for
     non-null values, names lower-cased), year (from the path) and ingestion_date
-    (the run date).  Two field names equal after lower-casing fail the job.
+    (the run date), and the columns of ``files`` named in ``keep``.  Two field names equal after
+    lower-casing fail the job.
     """
-    records = rj.explode_records(rj.readable_documents(files), keep=["file_path"])
+    records = rj.explode_records(rj.readable_documents(files), keep=["file_path", *(keep or [])])
     with_entries = rj.record_entries(records, depth)
     names = F.transform(F.col("entries"), lambda e: F.lower(trim_unicode(e["key"])))
     checked = with_entries.withColumn(
@@ -196,6 +197,7 @@ def clean_recall_records(files: DataFrame, run_date, numeric_parts=None, exclude
         _cleaned_entries(F.col("entries"), numeric_parts, exclude).alias("fields"),
         year_from_path(F.col("file_path")).alias("year"),
         F.lit(run_date).cast("date").alias("ingestion_date"),
+        *(keep or []),
     )
 
 

@@ -85,8 +85,9 @@ def union_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_json_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (record, flattened field) with the field's JSON text."""
-    fields = rj.flatten_fields(read_input(spark, folder, RECALL_FILES))
-    return fields.select("file_path", "record_pos", "field", rj.value_text(F.col("value")).alias("value"))
+    entries = rj.written_records(read_input(spark, folder, RECALL_FILES))
+    return (entries.select("file_path", "record_pos", F.inline("entries"))
+            .select("file_path", "record_pos", F.col("key").alias("field"), rj.written_text(F.col("value")).alias("value")))
 
 
 def unpivot_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from torquebay.functions.rules import plain_number, trim_unicode
+from torquebay.session import spread
 
 SIDECAR_SUFFIX = ".metadata.json"
+NUMBER_MARK = "\uffff"  # no character, so no text starts with it
 
 
 def is_sidecar(path: Column) -> Column:
@@ -103,7 +105,7 @@ def nesting_depth(records: DataFrame) -> int:
 
 def readable_documents(files: DataFrame) -> DataFrame:
     """Parsed documents of non-sidecar files that hold exactly one object or array."""
-    parsed = parse_documents(files.where(~is_sidecar(F.col("file_path"))))
+    parsed = parse_documents(spread(files).where(~is_sidecar(F.col("file_path"))))
     return parsed.where(F.col("kind").isNotNull())
 
 
@@ -165,6 +167,35 @@ def flatten_fields(files: DataFrame, depth: int | None = None) -> DataFrame:
                           F.inline("entries")).withColumnRenamed("key", "field")
 
 
+def mark_numbers(content: Column) -> Column:
+    """A valid JSON text with every number as a string that starts with ``NUMBER_MARK``.
+
+    A parsed number loses its spelling (``4.50`` becomes ``4.5``); as text it keeps it.
+    """
+    # escaped backslashes and quotes become control characters, which valid JSON never holds as they are
+    plain = F.replace(F.replace(content, F.lit("\\\\"), F.lit("\x03")), F.lit('\\"'), F.lit("\x04"))
+    # from one match to the next: anything but strings and numbers, then a string, then a number
+    tokens = F.regexp_replace(plain, r'\G([^"0-9-]*+(?:"[^"]*+")?+)(-?[0-9][0-9.eE+-]*+)?+', "$1\x01$2\x02")
+    marked = F.replace(F.replace(F.replace(tokens, F.lit("\x01\x02"), F.lit("")), F.lit("\x01"), F.lit('"' + NUMBER_MARK)),
+                       F.lit("\x02"), F.lit('"'))
+    return F.replace(F.replace(marked, F.lit("\x04"), F.lit('\\"')), F.lit("\x03"), F.lit("\\\\"))
+
+
+def written_records(files: DataFrame) -> DataFrame:
+    """``file_path, record_pos, entries`` of every readable record, for :func:`written_text`."""
+    docs = readable_documents(files).withColumn("doc", F.parse_json(mark_numbers(F.col("content"))))
+    return record_entries(explode_records(docs, keep=["file_path"])).select(
+        "file_path", F.col("record_pos").cast("int").alias("record_pos"), "entries")
+
+
+def written_text(v: Column) -> Column:
+    """Text of a value of :func:`written_records`: strings without quotes, numbers as written, null for null."""
+    text = F.try_variant_get(v, "$", "string")
+    return (F.when(F.is_variant_null(v) | v.isNull(), F.lit(None).cast("string"))
+            .when(_variant_type(v) == "STRING", F.when(text.startswith(NUMBER_MARK), F.substring(text, 2, 2**31 - 1)).otherwise(text))
+            .otherwise(F.regexp_replace(F.to_json(v), f'"{NUMBER_MARK}([^"]*+)"', "$1")))
+
+
 def read_recall_files(spark: SparkSession, root: str) -> DataFrame:
     """Read landed recall files into table form: file_path, modified_at, content.
 

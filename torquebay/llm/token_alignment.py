@@ -20,6 +20,7 @@ only those come back to it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from torquebay.llm.bpe import SPLIT_PATTERN, ByteBpe, vocabulary_path
-from torquebay.llm.workers import kept, small_batches
+from torquebay.llm.workers import kept, release, small_batches
 from torquebay.session import materialize
 
 BLOCK_BYTES = 1 << 20
@@ -43,7 +44,20 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 LONG_BLANK = regex.compile(r"\s{50000}")
 
 
-class TokenizerPair:
+class TokenSizes:
+    """How many bytes every token of both vocabularies has; all that encoded texts need."""
+
+    def __init__(self, a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
+        self.a_sizes, self.b_sizes = a_sizes, b_sizes
+
+    @cached_property
+    def id_text(self) -> list[str]:
+        """Ids as text, as they stand inside a group and at the end of their side of it."""
+        return [str(i) + mark for size, marks in ((len(self.a_sizes), ",|"), (len(self.b_sizes), ",;"))
+                for mark in marks for i in range(size)]
+
+
+class TokenizerPair(TokenSizes):
     """Encodes texts by both vocabularies and knows the bytes of every token."""
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes) -> None:
@@ -54,11 +68,8 @@ class TokenizerPair:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.piece_bytes = [bytes([int(p[3:-1], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                             for i in range(self.pieces.get_piece_size()) for p in [self.pieces.id_to_piece(i)]]
-        self.a_sizes = np.array([len(self.plain.strings.get(i, b"")) for i in range(self.plain.size)])
-        self.b_sizes = np.array(list(map(len, self.piece_bytes)))
-        # ids as text, as they stand inside a group and at the end of their side of it
-        self.id_text = [str(i) + mark for size, marks in ((len(self.a_sizes), ",|"), (len(self.b_sizes), ",;"))
-                        for mark in marks for i in range(size)]
+        super().__init__(np.array([len(self.plain.strings.get(i, b"")) for i in range(self.plain.size)]),
+                         np.array(list(map(len, self.piece_bytes))))
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a blank and the text by both; none if B does not keep every byte (A always does)."""
@@ -127,7 +138,7 @@ def links(a_ids: np.ndarray, b_ids: np.ndarray, a_group: np.ndarray, b_group: np
 class Block:
     """Encoded documents one after another, with the groups of their tokens."""
 
-    def __init__(self, pair: TokenizerPair, a: np.ndarray, b: np.ndarray, a_counts: np.ndarray, b_counts: np.ndarray) -> None:
+    def __init__(self, pair: TokenSizes, a: np.ndarray, b: np.ndarray, a_counts: np.ndarray, b_counts: np.ndarray) -> None:
         self.a, self.b, self.a_counts, self.b_counts = a.astype(np.int64), b.astype(np.int64), a_counts, b_counts
         # both vocabularies cover the same bytes, so every document ends in a common end
         self.a_group, self.b_group = group_numbers(np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b]))
@@ -146,7 +157,7 @@ class Block:
     def per_document(self, group_values: np.ndarray) -> np.ndarray:
         return np.bincount(self.link_doc, group_values, len(self.a_counts)).astype(np.int64)
 
-    def described_groups(self, pair: TokenizerPair) -> Iterator[str]:
+    def described_groups(self, pair: TokenSizes) -> Iterator[str]:
         """Per document its groups as ``a1,a2|b1;a3|b2,b3``."""
         last = lambda group: np.diff(group, append=-1) != 0
         told = np.concatenate([self.a + len(pair.a_sizes) * last(self.a_group),
@@ -169,21 +180,30 @@ def _pair(tokenizers: Broadcast) -> TokenizerPair:
     return kept(("tokenizers", hash(tokenizers.value)), lambda: TokenizerPair(*tokenizers.value))
 
 
+def _sizes(tokenizers: Broadcast) -> TokenSizes:
+    """The sizes alone: the encoders that tell them are not kept."""
+    def read() -> TokenSizes:
+        pair = TokenizerPair(*tokenizers.value)
+        return TokenSizes(pair.a_sizes, pair.b_sizes)
+
+    return kept(("token sizes", hash(tokenizers.value)), read)
+
+
 def _listed(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     """One row holding all values."""
     return pa.ListArray.from_arrays(np.array([0, len(values)], np.int32), pa.array(values, kind))
 
 
-def id_kind(pair: TokenizerPair) -> np.dtype:
+def id_kind(pair: TokenSizes) -> np.dtype:
     """The narrowest integers that hold all ids of both vocabularies."""
     return np.min_scalar_type(max(len(pair.a_sizes), len(pair.b_sizes)))
 
 
-def packed(ids: np.ndarray, pair: TokenizerPair) -> bytes:
+def packed(ids: np.ndarray, pair: TokenSizes) -> bytes:
     return zstandard.compress(ids.astype(id_kind(pair)).tobytes(), 6)
 
 
-def unpacked(ids: bytes, pair: TokenizerPair) -> np.ndarray:
+def unpacked(ids: bytes, pair: TokenSizes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(ids), id_kind(pair)).astype(np.int32)
 
 
@@ -211,6 +231,7 @@ def encoded_blocks(docs: DataFrame, tokenizers: Broadcast, doc_id: str, text: st
                  pa.array([packed(np.concatenate([a, b]), pair)], pa.binary()),
                  *(_listed(v, pa.int32()) for v in (a_counts, b_counts)),
                  _listed(pairs, pa.int64()), _listed(in_docs, pa.int32())], names=schema.fieldNames())
+        release()  # the worker idles while the pairs are counted
 
     return docs.select(doc_id, text).mapInArrow(encode, schema)
 
@@ -245,7 +266,7 @@ def align_tokens(docs: DataFrame, tokenizers: Broadcast, doc_id: str = "doc_id",
                           + [T.StructField("groups", T.StringType())])
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(tokenizers)
+        pair = _sizes(tokenizers)
         for batch in batches:
             for row in range(batch.num_rows):
                 values = lambda name: np.asarray(batch[name][row].values if batch[name][row].is_valid else [])

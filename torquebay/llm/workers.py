@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import TypeVar
 
@@ -22,6 +23,13 @@ def kept(key: Hashable, make: Callable[[], Kept]) -> Kept:
     return _kept[key]
 
 
+def release() -> None:
+    """Give up the worker's state and its unused memory, for the stages in which it only waits."""
+    _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of ``text``; a longer text is a batch of its own."""
     for batch in batches:

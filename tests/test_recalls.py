@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from torquebay.operators import cleaning, quality
-from torquebay.plans import feeds
+from torquebay.plans import feeds, jobs
 from torquebay.sources import recall_json as rj
 
 TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -93,3 +93,8 @@ def test_unreadable_files_are_listed_and_skipped(spark, tmp_path):
     assert skipped == {"e.json": "several_documents", "f.json": "invalid", "g.json": "empty"}
     with pytest.raises(quality.GateFailed):
         feeds.recall_transform(run, files(spark))
+
+
+def test_transform_loads_the_readable_files(spark, tmp_path):
+    files(spark).write.parquet(str(tmp_path / "recall_files.parquet"))
+    assert {r["recall_id"] for r in jobs.recall_transform(spark, str(tmp_path)).collect()} == {"R1", "R2", "R3", "R4"}

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from torquebay.plans import feeds, landing
+from torquebay.plans import feeds, landing, zones
 from torquebay.sinks.files import land_documents, land_sheets
 from torquebay.sources.service import CalledService, RecordedService
 from torquebay.sources.sheet import read_csv_records
@@ -99,3 +99,18 @@ def test_series_land_from_their_last_date(spark, tmp_path):
                    (5, "A"): ("NO_NEW_DATA", 0, None)}
     assert landed_files(tmp_path / "raw") == {"macro/series_id=A/2027-01-04.json", "macro/series_id=B/2027-01-05.json"}
     assert RecordedService(requests).fetch(spark.createDataFrame([("C",)], "series_id string")).first()["error"]
+
+
+def test_series_payloads_are_one_document_per_day(spark, tmp_path):
+    early, late, next_day = (dt.datetime(2026, 1, d, h, tzinfo=UTC) for d, h in ((1, 5), (1, 9), (2, 0)))
+    odd = "ä/b=c %41+"
+    rows = [(odd, early, [("2026-01-01", "1", None)]), (odd, late, [("2026-01-01", "2", 'a "note"'), (None, "3", None)]),
+            (odd, next_day, [("x", None, None)]), ("B", early, []), ("C", early, None)]
+    snapshots = spark.createDataFrame(
+        rows, "series_id string, fetched_at timestamp, observations array<struct<date:string,value:string,note:string>>")
+    for _ in range(2):
+        landed = zones.land_series_payloads(snapshots, str(tmp_path))
+    assert landed_files(tmp_path) == {f"series_id=ä%2Fb%3Dc %2541+/2026-01-0{d}.json" for d in (1, 2)}
+    got = {(r["series_id"], r["snapshot_day"].day): [tuple(o) for o in r["observations"]]
+           for r in zones.read_landed_series(landed, str(tmp_path)).collect()}
+    assert got == {(odd, 1): rows[1][2], (odd, 2): rows[2][2]}

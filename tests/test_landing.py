@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from torquebay.plans import feeds, landing, zones
-from torquebay.sinks.files import land_documents, land_sheets
+from torquebay.sinks.files import land_documents, land_partitions, land_sheets, read_partitions
 from torquebay.sources.service import CalledService, RecordedService
 from torquebay.sources.sheet import read_csv_records
 
@@ -114,3 +114,17 @@ def test_series_payloads_are_one_document_per_day(spark, tmp_path):
     got = {(r["series_id"], r["snapshot_day"].day): [tuple(o) for o in r["observations"]]
            for r in zones.read_landed_series(landed, str(tmp_path)).collect()}
     assert got == {(odd, 1): rows[1][2], (odd, 2): rows[2][2]}
+
+
+def test_small_partitions_are_replaced_and_read_back(spark, tmp_path):
+    schema = "series string, day date, value double, year int"
+    day = dt.date(2026, 1, 1)
+    old = [("a/b", day, 1.0, 2025), ("a/b", day, 1.0, 2025), ("ä=1", None, None, 2025), (None, day, 2.0, None)]
+    new = [("a/b", day, 5.0, 2025), ("a/b", day, 6.0, 2026)]
+    for rows in (old, new):
+        landed = land_partitions(spark.createDataFrame(rows, schema), str(tmp_path), ["series", "year"])
+        assert sorted(map(str, read_partitions(landed, str(tmp_path), schema).collect())) == sorted(
+            map(str, spark.createDataFrame(rows, schema).collect()))
+    assert len(landed_files(tmp_path)) == 4
+    whole = spark.read.schema(schema).parquet(str(tmp_path)).select("series", "day", "value", "year").collect()
+    assert set(map(tuple, whole)) == {*new, *old[2:]} and len(whole) == 4

@@ -128,3 +128,7 @@ def test_small_partitions_are_replaced_and_read_back(spark, tmp_path):
     assert len(landed_files(tmp_path)) == 4
     whole = spark.read.schema(schema).parquet(str(tmp_path)).select("series", "day", "value", "year").collect()
     assert set(map(tuple, whole)) == {*new, *old[2:]} and len(whole) == 4
+    unnamed = [("", day, 3.0, 2024), (None, day, 4.0, 2024)]
+    landed = land_partitions(spark.createDataFrame(unnamed, schema), str(tmp_path / "unnamed"), ["series", "year"])
+    got = read_partitions(landed, str(tmp_path / "unnamed"), schema).collect()
+    assert {(r["series"], r["value"]) for r in got} == {(None, 3.0), (None, 4.0)}

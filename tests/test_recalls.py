@@ -98,3 +98,17 @@ def test_unreadable_files_are_listed_and_skipped(spark, tmp_path):
 def test_transform_loads_the_readable_files(spark, tmp_path):
     files(spark).write.parquet(str(tmp_path / "recall_files.parquet"))
     assert {r["recall_id"] for r in jobs.recall_transform(spark, str(tmp_path)).collect()} == {"R1", "R2", "R3", "R4"}
+
+
+def test_records_are_cleaned_in_one_parse_without_a_pass_ahead(spark):
+    """Every record is flattened as deep as it nests, and nothing runs before the result is asked for."""
+    deep = spark.createDataFrame([("a.json", TS, '[{"a": {"b": {"c": " x "}, "d": "{{"}, "e": [{"f": 1}]}, {"a": 1}]')],
+                                 "file_path string, modified_at timestamp, content string")
+    spark.sparkContext.setJobGroup("cleaning", "")
+    records = cleaning.clean_recall_records(deep, dt.date(2026, 1, 1))
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup("cleaning")
+    assert not jobs_before
+    assert [dict(r["fields"]) for r in records.orderBy("record_pos").collect()] == [
+        {"a.b.c": "x", "a.d": "{{", "e": '[{"f":1}]'}, {"a": "1"}]
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(concat({") == 1

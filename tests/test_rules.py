@@ -74,3 +74,10 @@ def test_utc_parts_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert tuple(row) == ("2026", "01", "31", "20260131")
+
+
+def test_trim_looks_at_the_ends_only(spark):
+    spaces = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0       　"
+    df = spark.createDataFrame([(spaces + "a" + spaces + "​" + spaces,)], "v string").select(trim_unicode(F.col("v")))
+    assert df.first()[0] == "a" + spaces + "​"
+    assert "regexp" not in df._jdf.queryExecution().analyzed().toString()

@@ -56,3 +56,10 @@ def test_profile_of_recalls_and_series(spark):
                                    "file_path string, observations array<struct<date:string,value:string,note:string>>")
     got = {r["field"]: tuple(r)[2:] for r in profile.field_profile(profile.observation_records(series), "macro").collect()}
     assert got == {"date": (2, 0, 0, 1, "s", "s"), "value": (2, 0, 1, 2, "s", "s"), "note": (0, 2, 0, 0, None, None)}
+
+
+def test_register_cleans_each_record_once(spark):
+    files = spark.createDataFrame([("a", DAY(1), '[{"Recall_ID": "r1"}, {"Recall_ID": " "}, {}]')], FILES)
+    register = campaigns.campaign_register(files)
+    assert [r["recall_id"] for r in register.collect()] == ["r1"]
+    assert register._jdf.queryExecution().optimizedPlan().toString().count("collide after lower-casing") == 1

@@ -36,10 +36,11 @@ def campaign_register(files: DataFrame) -> DataFrame:
     details["report_date"] = reported_date(text("reportreceiveddate"))
     details["units_affected"] = whole_number(text("potentialunitsaffected"))
     make, model = fold_case(text("vehicle_make")), fold_case(text("vehicle_model"))
-    rows = (named.select(text("recall_id").alias("recall_id"), "modified_at", "file_path", "record_pos",
-                         F.when(make.isNotNull() & model.isNotNull(), F.struct(make.alias("make"), model.alias("model"))).alias("vehicle"),
-                         *[value.alias(name) for name, value in details.items()])
-            .where("recall_id is not null"))
+    row = F.struct(text("recall_id").alias("recall_id"), "modified_at", "file_path", "record_pos",
+                   F.when(make.isNotNull() & model.isNotNull(), F.struct(make.alias("make"), model.alias("model"))).alias("vehicle"),
+                   *[value.alias(name) for name, value in details.items()])
+    # a record without an id gives no row; a filter on the id would clean every record twice
+    rows = named.select(F.inline(F.when(text("recall_id").isNotNull(), F.array(row))))
     last = lambda name: F.max(F.when(F.col(name).isNotNull(), F.struct("modified_at", "file_path", "record_pos", name)))[name].alias(name)
     return rows.groupBy("recall_id").agg(
         *map(last, ["report_date", "component", "summary", "consequence", "remedy", "status", "units_affected"]),

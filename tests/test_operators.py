@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from torquebay.operators import audit, quality
 from torquebay.operators.components import connected_components
 from torquebay.operators.keys import assign_ids
-from torquebay.plans import reports, zones
+from torquebay.plans import reports, steps, zones
 from torquebay.sinks.parquet import write_partitions
 from torquebay.sources import recall_json as rj
 from torquebay.sources.sheet import read_sheet_csv, unpivot_cells
@@ -113,3 +113,14 @@ def test_rerun_replaces_only_its_partitions(spark, tmp_path):
         write_partitions(rows(year, n), folder, ["year"])
     got = spark.read.parquet(folder).groupBy("year").count().collect()
     assert {r["year"]: r["count"] for r in got} == {2020: 2, 2021: 3}
+
+
+def test_month_cells_are_grouped_without_a_shuffle(spark, tmp_path):
+    columns = "file_path string, is_header boolean, c001 string, c002 string, c003 string, c004 string, c005 string"
+    spark.createDataFrame([("f", True, "Make", "Model", "Logo", "Jan-20", "Feb-20"), ("f", False, "A", "x", None, "1", "2"),
+                           ("f", False, "A", "x", "l", "1", "3"), ("g", False, "A", "x", None, "1", "2")],
+                          columns).write.parquet(f"{tmp_path}/sales_sheet.parquet")
+    rows = steps.dedup_rows(spark, str(tmp_path))
+    above_cells = rows._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Aggregate" in above_cells and "Exchange" not in above_cells
+    assert sorted((r["sale_date"].month, r["units_sold"], r["n"]) for r in rows.collect()) == [(1, 1.0, 2), (2, 2.0, 1), (2, 3.0, 1)]

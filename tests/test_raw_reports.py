@@ -63,3 +63,11 @@ def test_register_cleans_each_record_once(spark):
     register = campaigns.campaign_register(files)
     assert [r["recall_id"] for r in register.collect()] == ["r1"]
     assert register._jdf.queryExecution().optimizedPlan().toString().count("collide after lower-casing") == 1
+
+
+def test_profile_counts_values_without_sorting_them(spark):
+    series = spark.createDataFrame([("s", [("2020-01-01", "1", None)])],
+                                   "file_path string, observations array<struct<date:string,value:string,note:string>>")
+    plan = profile.field_profile(profile.observation_records(series), "macro")._jdf.queryExecution().executedPlan().toString()
+    over_values = plan.split("Exchange")[-1]
+    assert "HashAggregate" in over_values and "Sort" not in over_values

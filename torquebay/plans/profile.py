@@ -51,25 +51,40 @@ def field_profile(records: DataFrame, feed: str) -> DataFrame:
     it once.  Texts are told apart by 128 bits of hashes.
     """
     is_filled: Column = F.coalesce(trim_unicode(F.col("value")) != "", F.lit(False))
-    # in each record the filled values of a field come first, so that the first one stands for the record
-    sort = F.array_sort(F.transform(F.col("values").cast(VALUES), lambda e: F.struct(
-        e["field"].alias("field"), F.coalesce(trim_unicode(e["value"]) == "", F.lit(True)).alias("blank"), e["value"].alias("value"))))
-    sorted_rows = records.select("file_path", "counts", sort.alias("v"))
-    before = F.concat(F.array(F.lit(None).cast("string")), F.transform("v", lambda e: e["field"]))
-    marked = F.zip_with("v", F.slice(before, F.lit(1), F.size("v")), lambda e, b: F.struct(
-        e["field"].alias("field"), e["value"].alias("value"), (~e["field"].eqNullSafe(b)).alias("first")))
+    entry = lambda e, first: F.struct(e["field"].alias("field"), e["value"].alias("value"), first.alias("first"))
+
+    def marked_repeats(values: Column) -> Column:
+        # the filled values of a field come first, so that the first one stands for the record
+        order = F.array_sort(F.transform(values, lambda e: F.struct(
+            e["field"].alias("field"), F.coalesce(trim_unicode(e["value"]) == "", F.lit(True)).alias("blank"), e["value"].alias("value"))))
+        before = F.concat(F.array(F.lit(None).cast("string")), F.transform(order, lambda e: e["field"]))
+        return F.zip_with(order, F.slice(before, F.lit(1), F.size(order)), lambda e, b: entry(e, ~e["field"].eqNullSafe(b)))
+
+    values = F.col("values").cast(VALUES)
+    names = F.transform(values, lambda e: e["field"])
+    # few records name a field twice, and only those have to be sorted
+    marked = (F.when(F.size(F.array_distinct(names)) < F.size(names), marked_repeats(values))
+              .otherwise(F.transform(values, lambda e: entry(e, F.lit(True)))))
     # one more entry without a name counts the record itself
     whole = F.when(F.col("counts"), F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value"),
                                                      F.lit(True).alias("first"))))
-    rows = (sorted_rows.select("file_path", F.explode(F.concat(marked, F.coalesce(whole, F.array().cast(
+    rows = (records.select("file_path", F.explode(F.concat(marked, F.coalesce(whole, F.array().cast(
         "array<struct<field:string,value:string,first:boolean>>")))).alias("e"))
             .select("file_path", "e.*").withColumn("filled", is_filled))
-    filled = lambda value: F.when(F.col("filled"), value)
-    text = F.struct(F.xxhash64("value"), F.xxhash64(F.lit(1), "value"))
-    found = rows.groupBy("field").agg(
-        F.count_if(F.col("filled") & F.col("first")).alias("filled"), F.count("*").alias("rows"),
-        F.count(filled(plain_number(F.col("value")))).alias("numbers"), F.count_distinct(filled(text)).alias("distinct_values"),
-        F.min(filled(F.col("file_path"))).alias("first_file"), F.max(filled(F.col("file_path"))).alias("last_file"))
+    # counted once by file and once by text: both are far fewer than the values, and only they are compared as texts
+    text = F.struct(F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"))
+    by_file = F.struct(F.col("file_path").alias("file"), F.lit(None).cast("struct<a:long,b:long>").alias("text"))
+    by_text = F.when(F.col("filled"), F.struct(F.lit(None).cast("string").alias("file"), text.alias("text")))
+    parts = (rows.select("field", (F.col("filled") & F.col("first")).alias("fills"),
+                         (F.col("filled") & plain_number(F.col("value")).isNotNull()).alias("number"),
+                         F.explode(F.array(by_file, by_text)).alias("by"))
+             .where(F.col("by").isNotNull()).groupBy("field", "by.file", "by.text")
+             .agg(F.count_if("fills").alias("filled"), F.count("*").alias("rows"), F.count_if("number").alias("numbers")))
+    in_files = lambda c: F.sum(F.when(F.col("text").isNull(), F.col(c))).alias(c)
+    filled_file = F.when(F.col("filled") > 0, F.col("file"))
+    found = parts.groupBy("field").agg(
+        in_files("filled"), in_files("rows"), in_files("numbers"), F.count("text").alias("distinct_values"),
+        F.min(filled_file).alias("first_file"), F.max(filled_file).alias("last_file"))
     total = F.max(F.when(F.col("field").isNull(), F.col("rows")))
     # a row per field, so a window over them all is small
     fields = found.groupBy().agg(total.alias("records"), F.collect_list(F.struct(*found.columns)).alias("f"))

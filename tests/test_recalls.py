@@ -112,3 +112,9 @@ def test_records_are_cleaned_in_one_parse_without_a_pass_ahead(spark):
         {"a.b.c": "x", "a.d": "{{", "e": '[{"f":1}]'}, {"a": "1"}]
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson(concat({") == 1
+
+
+def test_fields_are_cleaned_in_one_step_from_the_record(spark):
+    records = cleaning.clean_recall_records(files(spark), dt.date(2026, 1, 2))
+    above_records = records._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert above_records.count("Project") == 1

@@ -118,3 +118,12 @@ def test_fields_are_cleaned_in_one_step_from_the_record(spark):
     records = cleaning.clean_recall_records(files(spark), dt.date(2026, 1, 2))
     above_records = records._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
     assert above_records.count("Project") == 1
+
+
+def test_gate_and_skipped_files_share_one_parse(spark, tmp_path, monkeypatch):
+    parsed, parse = [], rj.parse_documents
+    monkeypatch.setattr(rj, "parse_documents", lambda *a, **k: parsed.append(1) or parse(*a, **k))
+    run = jobs.new_run(spark, "recalls", root=str(tmp_path))
+    feeds.recall_transform(run, files(spark), skip_unreadable=True)
+    assert len(parsed) == 2  # once for the checks, once for the records
+    assert spark.read.parquet(run.path("audit", "skipped_recall_files")).count() == 3

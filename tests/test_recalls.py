@@ -127,3 +127,9 @@ def test_gate_and_skipped_files_share_one_parse(spark, tmp_path, monkeypatch):
     feeds.recall_transform(run, files(spark), skip_unreadable=True)
     assert len(parsed) == 2  # once for the checks, once for the records
     assert spark.read.parquet(run.path("audit", "skipped_recall_files")).count() == 3
+
+
+def test_documents_are_parsed_once(spark):
+    """The text of a file is parsed a single time, also for telling whether it is one document."""
+    plan = rj.file_records(files(spark), keep=["file_path"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1

@@ -129,6 +129,15 @@ def test_gate_and_skipped_files_share_one_parse(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(run.path("audit", "skipped_recall_files")).count() == 3
 
 
+def test_text_of_all_fields_at_once_equals_text_of_each(spark):
+    docs = ['{"a": {"x": 1.50, "y": {"z": [1, {"q": 2.50}], "w": null}}, "b": "{q", "c": null, "n": 1e30, "t": true}',
+            '{"a": {"x": 7, "y": " z "}, "b": {}, "c": [{"d": 1}]}', '{"a": {"x": "{t"}}', '{}', "5"]
+    records = spark.createDataFrame([(d,) for d in docs], "doc string").select(F.parse_json("doc").alias("record"))
+    each = F.transform(rj.entries_of(F.col("record")), lambda e: F.struct(e["key"], rj.value_text(e["value"])))
+    rows = records.select(rj.text_entries(F.col("record")).alias("at_once"), each.alias("each")).collect()
+    assert [dict(r["at_once"]) for r in rows] == [dict(r["each"]) for r in rows]
+
+
 def test_documents_are_parsed_once(spark):
     """The text of a file is parsed a single time, also for telling whether it is one document."""
     plan = rj.file_records(files(spark), keep=["file_path"])._jdf.queryExecution().optimizedPlan().toString()

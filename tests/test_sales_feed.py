@@ -83,3 +83,8 @@ def test_sales_facts_do_not_depend_on_partitioning(spark, small_folder):
     b = sorted(tuple(r) for r in derived.sales_facts(sheet_df.repartition(7),
                                                      staged.repartition(5, F.col("year"))).collect())
     assert a == b
+
+
+def test_batch_shuffles_sheet_lines_instead_of_month_cells(spark):
+    above_cells = derived.sales_batch(sheet(spark))._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Aggregate" in above_cells and "Exchange" not in above_cells

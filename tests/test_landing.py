@@ -132,3 +132,19 @@ def test_small_partitions_are_replaced_and_read_back(spark, tmp_path):
     landed = land_partitions(spark.createDataFrame(unnamed, schema), str(tmp_path / "unnamed"), ["series", "year"])
     got = read_partitions(landed, str(tmp_path / "unnamed"), schema).collect()
     assert {(r["series"], r["value"]) for r in got} == {(None, 3.0), (None, 4.0)}
+
+
+def test_macro_job_writes_one_file_per_partition(spark, tmp_path):
+    observed = [{"date": f"{year}-0{month}-01", "value": "1", "note": None} for year in (2024, 2025) for month in (1, 2)]
+    day = dt.date(2026, 1, 1)
+    snapshots = spark.createDataFrame([(f"{s}.json", s, day, observed) for s in ("A", "B/C")],
+                                      "file_path string, series_id string, snapshot_date date, "
+                                      "observations array<struct<date:string,value:string,note:string>>")
+    for _ in range(2):  # a rerun replaces its files
+        feeds.macro_transform(feeds.Run(spark, str(tmp_path), dt.datetime(2026, 1, 2)), snapshots)
+    files = sorted(str(p.relative_to(tmp_path / "cleaned/macro")) for p in tmp_path.glob("cleaned/macro/**/*.parquet"))
+    assert files == [f"series_id={s}/year={y}/rows.parquet" for s in ("A", "B%2FC") for y in (2024, 2025)]
+    rows = spark.read.schema("series_id string, observation_date date, value double, year int, month int") \
+        .parquet(str(tmp_path / "cleaned/macro"))
+    assert {(r["series_id"], r["observation_date"]) for r in rows.collect()} == {
+        (s, dt.date(y, m, 1)) for s in ("A", "B/C") for y in (2024, 2025) for m in (1, 2)}

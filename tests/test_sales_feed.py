@@ -88,3 +88,11 @@ def test_sales_facts_do_not_depend_on_partitioning(spark, small_folder):
 def test_batch_shuffles_sheet_lines_instead_of_month_cells(spark):
     above_cells = derived.sales_batch(sheet(spark))._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
     assert "Aggregate" in above_cells and "Exchange" not in above_cells
+
+
+def test_cells_are_cleaned_once_for_the_batch_and_its_duplicates(spark, tmp_path, monkeypatch):
+    kept, materialize = {}, feeds.materialize
+    monkeypatch.setattr(feeds, "materialize", lambda df, label: kept.setdefault(label, materialize(df, label)))
+    run = feeds.Run(spark, str(tmp_path), dt.datetime(2026, 1, 2))
+    cleaned = feeds.sales_transform(run, sheet(spark))
+    assert run.report["sales.duplicates_removed"] == kept["sales-rows"].count() - cleaned.count() == 2
